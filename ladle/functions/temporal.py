@@ -39,3 +39,22 @@ def month_start(day: Column) -> Column:
 def month_index(day: Column) -> Column:
     """Months since year 0, so that differences count calendar months."""
     return F.year(day) * 12 + F.month(day)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_as_instant(ts: Column) -> Column:
+    """A zoneless time as the instant with the same UTC wall clock.
+
+    Event-time watermarks need instants; this keeps hour boundaries on the
+    wall clock whatever the session time zone is.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts)
+    return F.timestamp_micros(micros)
+
+
+def instant_as_ntz(ts: Column) -> Column:
+    """Inverse of ``ntz_as_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts),
+                           F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
