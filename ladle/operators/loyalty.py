@@ -55,20 +55,34 @@ def visit_days(purchases: DataFrame) -> DataFrame:
             .agg(F.count_distinct("order_date").cast("long").alias("visited_days")))
 
 
+def purchase_order_key(order_date: Column, product_id: Column) -> Column:
+    """One long that sorts purchases by date (undated last), then product id.
+
+    Bits 62 and up hold the undated flag, bits 32-61 the day number and bits
+    0-31 the product id, each offset to be non-negative.
+    """
+    undated = order_date.isNull().cast("long")
+    day = F.coalesce(F.datediff(order_date, F.lit("1970-01-01").cast("date")), F.lit(0)).cast("long")
+    return (undated * F.lit(1 << 62) + (day + F.lit(1 << 28)) * F.lit(1 << 32)
+            + (product_id.cast("long") + F.lit(1 << 31)))
+
+
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """One row per customer: the earliest dated item (NULL dates last), ties
     broken by the lowest product id.
 
-    A minimum over a struct is an ordinary aggregate, so it is combined
-    map-side and a large customer never lands whole on one task.
+    The minimum of a single long key is a hash aggregate combined map-side,
+    so a large customer never lands whole on one task; the product name is
+    looked up from the menu afterwards.
     """
-    first = F.min(F.struct(F.col("order_date").isNull().alias("undated"),
-                           F.col("order_date"), F.col("product_id"),
-                           F.col("product_name")))
-    return (priced_purchases(purchases, menu)
-            .groupBy("customer_id").agg(first.alias("first"))
-            .select("customer_id", F.col("first.product_name").alias("product_name"),
-                    F.lit(1).cast("long").alias("item_order")))
+    menu_names = menu.select("product_id", "product_name")
+    first = (purchases.join(menu_names.select("product_id"), "product_id", "left_semi")
+             .groupBy("customer_id")
+             .agg(F.min(purchase_order_key(F.col("order_date"), F.col("product_id"))).alias("key")))
+    chosen = first.select("customer_id",
+                          ((F.col("key") % F.lit(1 << 32)) - F.lit(1 << 31)).cast("int").alias("product_id"))
+    return chosen.join(menu_names, "product_id").select(
+        "customer_id", "product_name", F.lit(1).cast("long").alias("item_order"))
 
 
 def product_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -289,8 +303,11 @@ def customer_loyalty_profile(purchases: DataFrame, menu: DataFrame, members: Dat
         F.sum("price").cast("long").alias("total_spent"),
         F.count_distinct("order_date").cast("long").alias("visited_days"),
         F.sum(points).cast("long").alias("total_points"))
-    favourite = (favourite_products(purchases, menu).groupBy("customer_id")
-                 .agg(F.min("product_name").alias("favourite_product")))
+    counts = (priced_purchases(purchases, menu).groupBy("customer_id", "product_name")
+              .agg(F.count(F.lit(1)).alias("order_count")))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("order_count"), F.asc("product_name"))
+    favourite = (counts.withColumn("pick", F.row_number().over(best)).filter(F.col("pick") == 1)
+                 .select("customer_id", F.col("product_name").alias("favourite_product")))
     joined = (members.filter(F.col("join_date").isNotNull()).groupBy("customer_id")
               .agg(F.min("join_date").alias("join_date")))
     return (base.join(favourite, "customer_id", "left").join(joined, "customer_id", "left")
