@@ -38,6 +38,11 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
         cancellation_or_null(F.col("cancellation")).alias("cancellation"))
 
 
+def distinct_deliveries(runner_orders: DataFrame) -> DataFrame:
+    """Each raw runner_orders row once (re-sent repeats dropped), then cleaned."""
+    return clean_deliveries(runner_orders.distinct())
+
+
 def delivery_quarantine(runner_orders: DataFrame) -> DataFrame:
     """Raw runner_orders rows holding a value that ``clean_deliveries`` had to drop."""
     return runner_orders.filter(

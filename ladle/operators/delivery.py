@@ -55,11 +55,14 @@ def pickup_minutes(items: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def order_waits(items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Distinct timed orders joined to distinct picked-up delivery rows, with
-    ``wait_seconds`` from order to pickup (negative waits kept)."""
+    """Distinct timed orders joined to picked-up delivery rows, with
+    ``wait_seconds`` from order to pickup (negative waits kept).
+
+    ``deliveries`` should hold each raw delivery row once (``distinct_deliveries``).
+    """
     orders = (items.filter(F.col("order_time").isNotNull())
               .select("order_id", "order_time").distinct())
-    runs = deliveries.filter(F.col("pickup_time").isNotNull()).distinct()
+    runs = deliveries.filter(F.col("pickup_time").isNotNull())
     return (orders.join(runs, "order_id")
             .withColumn("wait_seconds",
                         seconds_between(F.col("order_time"), F.col("pickup_time"))))
@@ -143,9 +146,10 @@ def runner_weekly_deliveries(deliveries: DataFrame, anchor: str | dt.date = ANCH
 
 
 def distance_duration_correlation(deliveries: DataFrame) -> DataFrame:
-    """Pearson correlation of distance and duration per runner over distinct
-    rows; NULL with fewer than two rows or a constant measure."""
-    rows = (deliveries.distinct()
+    """Pearson correlation of distance and duration per runner; NULL with
+    fewer than two rows or a constant measure. ``deliveries`` should hold each
+    raw delivery row once (``distinct_deliveries``)."""
+    rows = (deliveries
             .filter(F.col("distance").isNotNull() & F.col("duration").isNotNull())
             .select("runner_id", F.col("distance").cast("double").alias("d"),
                     F.col("duration").cast("double").alias("t")))
@@ -170,12 +174,12 @@ def timing_anomaly_report(items: DataFrame, deliveries: DataFrame,
 
 def order_fact(items: DataFrame, deliveries: DataFrame,
                reasons: tuple[str, ...] = NAMED_CANCELLATIONS) -> DataFrame:
-    """One row per order and distinct delivery row (or one row with NULL
-    delivery columns), with pizza count, cancellation flag and wait."""
+    """One row per order and delivery row (or one row with NULL delivery
+    columns), with pizza count, cancellation flag and wait. ``deliveries``
+    should hold each raw delivery row once (``distinct_deliveries``)."""
     orders = items.groupBy("order_id", "customer_id", "order_time").agg(
         F.count(F.lit(1)).alias("pizza_count"))
-    runs = deliveries.distinct()
-    joined = orders.join(runs, "order_id", "left")
+    joined = orders.join(deliveries, "order_id", "left")
     return joined.select(
         "order_id", "customer_id", "order_time", "pizza_count", "runner_id", "pickup_time",
         "distance", "duration", "cancellation",

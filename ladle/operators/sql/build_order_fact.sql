@@ -7,11 +7,11 @@ WITH clean_deliveries AS (
          TRY_CAST(NULLIF(regexp_replace(distance, '[^0-9.]', '', 'g'), '') AS DECIMAL(12,2)) AS distance,
          TRY_CAST(NULLIF(regexp_replace(duration, '[^0-9.]', '', 'g'), '') AS DECIMAL(12,2)) AS duration,
          CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation
-  FROM runner_orders
+  FROM (SELECT DISTINCT * FROM runner_orders)
 ), orders AS (
   SELECT order_id, customer_id, order_time, COUNT(*) AS pizza_count
   FROM customer_orders GROUP BY order_id, customer_id, order_time
-), runs AS (SELECT DISTINCT * FROM clean_deliveries)
+), runs AS (SELECT * FROM clean_deliveries)
 SELECT o.order_id, o.customer_id, o.order_time, o.pizza_count, r.runner_id, r.pickup_time,
        r.distance, r.duration, r.cancellation,
        COALESCE(r.cancellation IN ('Restaurant Cancellation', 'Customer Cancellation'), false) AS cancelled,

@@ -7,11 +7,11 @@ WITH clean_deliveries AS (
          TRY_CAST(NULLIF(regexp_replace(distance, '[^0-9.]', '', 'g'), '') AS DECIMAL(12,2)) AS distance,
          TRY_CAST(NULLIF(regexp_replace(duration, '[^0-9.]', '', 'g'), '') AS DECIMAL(12,2)) AS duration,
          CASE WHEN cancellation IN ('', 'null', 'NaN') THEN NULL ELSE cancellation END AS cancellation
-  FROM runner_orders
+  FROM (SELECT DISTINCT * FROM runner_orders)
 ), orders AS (
   SELECT DISTINCT order_id, order_time FROM customer_orders WHERE order_time IS NOT NULL
 ), runs AS (
-  SELECT DISTINCT * FROM clean_deliveries WHERE pickup_time IS NOT NULL
+  SELECT * FROM clean_deliveries WHERE pickup_time IS NOT NULL
 ), waits AS (
   SELECT o.order_id, r.runner_id, o.order_time, r.pickup_time,
          date_diff('second', o.order_time, r.pickup_time) AS wait_seconds

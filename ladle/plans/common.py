@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladle.operators.cleaning import clean_deliveries, clean_order_items
+from ladle.operators.cleaning import clean_deliveries, clean_order_items, distinct_deliveries
 from ladle.sources.tables import read_table
 
 
@@ -20,3 +20,8 @@ def items(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """runner_orders after ``clean_deliveries``."""
     return clean_deliveries(read_table(spark, data_dir, "runner_orders"))
+
+
+def unique_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw runner_orders row once, cleaned."""
+    return distinct_deliveries(read_table(spark, data_dir, "runner_orders"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import approx, delivery as ops
-from ladle.plans.common import deliveries, items, tables
+from ladle.plans.common import deliveries, items, tables, unique_deliveries
 from ladle.session import run_folder
 from ladle.sources.publish import publish_table
 
@@ -25,7 +25,7 @@ def pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_minutes_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.pickup_minutes_per_order(items(spark, data_dir), deliveries(spark, data_dir))
+    return ops.pickup_minutes_per_order(items(spark, data_dir), unique_deliveries(spark, data_dir))
 
 
 def prep_time_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +58,16 @@ def runner_weekly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_duration_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.distance_duration_correlation(deliveries(spark, data_dir))
+    return ops.distance_duration_correlation(unique_deliveries(spark, data_dir))
 
 
 def timing_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.timing_anomaly_report(items(spark, data_dir), deliveries(spark, data_dir))
+    return ops.timing_anomaly_report(items(spark, data_dir), unique_deliveries(spark, data_dir))
 
 
 def build_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order-level fact table and return it read back."""
-    fact = ops.order_fact(items(spark, data_dir), deliveries(spark, data_dir))
+    fact = ops.order_fact(items(spark, data_dir), unique_deliveries(spark, data_dir))
     return publish_table(fact, run_folder(spark, "order_fact") + "/order_fact")
 
 
@@ -76,4 +76,4 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pickup_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_pickup_wait_quantiles(items(spark, data_dir), deliveries(spark, data_dir))
+    return approx.approx_pickup_wait_quantiles(items(spark, data_dir), unique_deliveries(spark, data_dir))

@@ -8,7 +8,7 @@ import bisect
 from pyspark.sql import functions as F
 
 from ladle.operators import approx, graph
-from ladle.operators.cleaning import clean_deliveries, clean_order_items
+from ladle.operators.cleaning import clean_deliveries, clean_order_items, distinct_deliveries
 from ladle.operators.delivery import order_waits
 from ladle.plans.common import tables
 from tests.conftest import data_dir
@@ -48,7 +48,7 @@ def test_duration_quantiles_are_within_rank_bound(spark):
 
 def test_pickup_wait_quartiles_are_within_rank_bound(spark):
     orders, runs = tables(spark, data_dir(SF), "customer_orders", "runner_orders")
-    items, deliveries = clean_order_items(orders), clean_deliveries(runs)
+    items, deliveries = clean_order_items(orders), distinct_deliveries(runs)
     (n, q25, q50, q75), = approx.approx_pickup_wait_quantiles(items, deliveries).collect()
     waits = sorted(r[0] for r in order_waits(items, deliveries).select("wait_seconds").collect())
     assert n == len(waits)
