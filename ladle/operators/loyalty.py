@@ -354,3 +354,11 @@ def join_month_cohort_activity(purchases: DataFrame, menu: DataFrame,
                      F.sum("price").cast("long").alias("spend")))
     return activity.join(sizes, "cohort").select(
         "cohort", "months_since_join", "cohort_size", "active_members", "spend")
+
+
+def product_revenue_by_month(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Items, revenue and distinct buyers per product name and calendar month."""
+    return (priced_purchases(purchases, menu).filter(F.col("order_date").isNotNull())
+            .groupBy(F.trunc("order_date", "month").alias("month"), "product_name")
+            .agg(F.count(F.lit(1)).alias("items"), F.sum("price").cast("long").alias("revenue"),
+                 F.count_distinct("customer_id").alias("customers")))

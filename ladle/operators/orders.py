@@ -168,3 +168,32 @@ def daily_order_funnel(items: DataFrame, deliveries: DataFrame,
         F.count("picked").alias("assigned"),
         F.count_if(F.col("picked")).alias("picked_up"),
         F.count_if(F.col("cancelled")).alias("cancelled"))
+
+
+ORDER_STATUSES = ("picked_up", "restaurant_cancelled", "customer_cancelled", "other_cancelled",
+                  "assigned_not_picked", "no_runner")
+
+
+def order_status_summary(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Orders and pizzas per final order status.
+
+    An order is picked up when any delivery row has a pickup time; otherwise
+    it takes the first that applies of: cancelled by the restaurant, by the
+    customer (exact reasons), for another reason, assigned but not picked up,
+    or without any runner row.
+    """
+    orders = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("pizzas"))
+    reason = F.col("cancellation")
+    runs = deliveries.groupBy("order_id").agg(
+        F.max(F.col("pickup_time").isNotNull()).alias("picked"),
+        F.max(F.coalesce(reason == F.lit(NAMED_CANCELLATIONS[0]), F.lit(False))).alias("by_restaurant"),
+        F.max(F.coalesce(reason == F.lit(NAMED_CANCELLATIONS[1]), F.lit(False))).alias("by_customer"),
+        F.max(reason.isNotNull()).alias("other"))
+    status = (F.when(F.col("picked").isNull(), F.lit("no_runner"))
+              .when(F.col("picked"), F.lit("picked_up"))
+              .when(F.col("by_restaurant"), F.lit("restaurant_cancelled"))
+              .when(F.col("by_customer"), F.lit("customer_cancelled"))
+              .when(F.col("other"), F.lit("other_cancelled"))
+              .otherwise(F.lit("assigned_not_picked")))
+    return (orders.join(runs, "order_id", "left").groupBy(status.alias("status"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("pizzas").cast("long").alias("pizzas")))

@@ -146,3 +146,8 @@ def approx_distinct_customers_per_day(spark: SparkSession, data_dir: str) -> Dat
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, menu = tables(spark, data_dir, "purchases", "menu")
     return approx.approx_top_products(purchases, menu)
+
+
+def product_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchases, menu = tables(spark, data_dir, "purchases", "menu")
+    return ops.product_revenue_by_month(purchases, menu)

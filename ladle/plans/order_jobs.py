@@ -104,3 +104,7 @@ def topping_usage_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def pizza_modification_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     (pizza_names,) = tables(spark, data_dir, "pizza_names")
     return toppings.pizza_modification_rate(items(spark, data_dir), pizza_names)
+
+
+def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.order_status_summary(items(spark, data_dir), deliveries(spark, data_dir))

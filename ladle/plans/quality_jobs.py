@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import cleaning, quality
-from ladle.plans.common import deliveries, items, tables
+from ladle.plans.common import items, tables
 from ladle.session import run_folder
 from ladle.sources.publish import publish_table
 from ladle.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES

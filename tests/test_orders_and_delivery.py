@@ -175,3 +175,18 @@ def test_clean_order_items_is_idempotent_and_keeps_rows(spark):
     assert rows(once.filter("exclusions is null or extras is null")) == []
     assert_same_rows(rows(clean_order_items(once)), rows(once))
 
+
+
+def test_order_status_summary(spark, sample):
+    items, runs, _ = sample
+    got = dict((r[0], r[1:]) for r in rows(M.order_status_summary(items, runs)))
+    assert got == {"picked_up": (8, 12), "restaurant_cancelled": (1, 1), "customer_cancelled": (1, 1)}
+    orders, _ = delivery(spark)
+    extra = frame(spark, "runner_orders", [(11, 1, "null", "null", "null", "Weather"),
+                                           (12, 1, "null", "null", "null", None)])
+    more = orders.unionByName(frame(spark, "customer_orders", [(11, 1, 1, "", "", None),
+                                                              (12, 1, 1, "", "", None),
+                                                              (13, 1, 1, "", "", None)]))
+    got = dict((r[0], r[1]) for r in rows(M.order_status_summary(
+        clean_order_items(more), runs.unionByName(clean_deliveries(extra)))))
+    assert (got["other_cancelled"], got["assigned_not_picked"], got["no_runner"]) == (1, 1, 1)
