@@ -23,14 +23,19 @@ def measure_digits(c: Column) -> Column:
     return F.regexp_replace(c, r"[^0-9.]", "")
 
 
-def measure_from_text(c: Column, dtype: T.DecimalType = MEASURE_TYPE) -> Column:
+def measure_from_text(c: Column, dtype: T.DecimalType = MEASURE_TYPE, strict: bool = False) -> Column:
     """Distance or duration text as a decimal rounded half up; NULL when empty
-    after stripping units or not a number (for example two dots)."""
-    return F.nullif(measure_digits(c), F.lit("")).try_cast(dtype)
+    after stripping units. Text that is not a number (for example two dots)
+    gives NULL, or fails the query when ``strict``."""
+    digits = F.nullif(measure_digits(c), F.lit(""))
+    return digits.cast(dtype) if strict else digits.try_cast(dtype)
 
 
-def timestamp_from_text(c: Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS' as a zoneless timestamp; anything else gives NULL."""
+def timestamp_from_text(c: Column, strict: bool = False) -> Column:
+    """'YYYY-MM-DD HH:MM:SS' as a zoneless timestamp; anything else gives NULL,
+    or fails the query when ``strict`` (except the text 'null')."""
+    if strict:
+        return F.when(c != F.lit(NULL_TEXT), c.cast(T.TimestampNTZType()))
     return F.when(c.rlike(PICKUP_PATTERN), c.try_cast(T.TimestampNTZType()))
 
 

@@ -22,19 +22,20 @@ def clean_order_items(customer_orders: DataFrame) -> DataFrame:
         "order_time")
 
 
-def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
+def clean_deliveries(runner_orders: DataFrame, strict: bool = False) -> DataFrame:
     """Typed pickup time, distance (km) and duration (minutes); missing
     cancellation spellings become NULL.
 
     Units are dropped, not converted: the digits and dots left are read as
     kilometres or minutes, so '1h 05m' reads as 105. Values that do not parse
-    become NULL; ``delivery_quarantine`` lists their raw rows.
+    become NULL and ``delivery_quarantine`` lists their raw rows; with
+    ``strict=True`` they fail the query instead.
     """
     return runner_orders.select(
         "order_id", "runner_id",
-        timestamp_from_text(F.col("pickup_time")).alias("pickup_time"),
-        measure_from_text(F.col("distance")).alias("distance"),
-        measure_from_text(F.col("duration")).alias("duration"),
+        timestamp_from_text(F.col("pickup_time"), strict).alias("pickup_time"),
+        measure_from_text(F.col("distance"), strict=strict).alias("distance"),
+        measure_from_text(F.col("duration"), strict=strict).alias("duration"),
         cancellation_or_null(F.col("cancellation")).alias("cancellation"))
 
 

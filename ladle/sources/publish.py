@@ -8,28 +8,43 @@ from ladle.session import ensure_checkpoint_dir
 
 
 def publish_table(df: DataFrame, path: str, mode: str = "overwrite",
-                  partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+                  partition_by: list[str] | None = None, fmt: str = "parquet",
+                  table: str | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back with ``df``'s schema.
 
-    ``mode='overwrite'`` replaces the table, ``'append'`` adds to it.
+    ``mode='overwrite'`` replaces the table, ``'append'`` adds to it. With
+    ``table='namespace.name'`` the files are also registered in the session
+    catalog as an external table (the namespace is created if missing), so
+    later SQL can read them by name.
     """
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     spark = df.sparkSession
+    if table:
+        if "." in table:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=path, source=fmt, schema=df.schema)
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {table}")
     return spark.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
 
 
-def stage(df: DataFrame, name: str | None = None) -> DataFrame:
-    """Snapshot ``df`` into the shared checkpoint folder and return the snapshot.
+def stage(df: DataFrame, name: str | None = None, materialize: bool = True) -> DataFrame:
+    """Share ``df`` between later questions, optionally as a snapshot.
 
-    Later questions read the snapshot instead of recomputing the lineage, and
-    an executor lost later cannot change what they see. When ``name`` is given
-    the snapshot is also registered as a temporary view.
+    With ``materialize=True`` the rows are checkpointed into the shared
+    checkpoint folder: later questions read the snapshot instead of
+    recomputing the lineage, and neither a lost executor nor later changes to
+    the inputs change what they see. With ``False`` only the plan is shared.
+    When ``name`` is given the result is also registered as a temporary view.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    staged = df.checkpoint(eager=True)
+    staged = df
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        staged = df.checkpoint(eager=True)
     if name:
         staged.createOrReplaceTempView(name)
     return staged

@@ -9,6 +9,7 @@ import pytest
 
 from ladle.operators import quality
 from ladle.plans.quality_jobs import publish_sources
+from ladle.sources.publish import publish_table
 from ladle.sources.schemas import MEMBERS
 from ladle.sources.tables import SchemaMismatch, load_typed
 from tests.conftest import data_dir
@@ -98,3 +99,35 @@ def test_integrity_checks(spark):
                       "member_without_purchase": 1, "item_unknown_pizza": 0,
                       "pizza_without_recipe": 1, "order_without_delivery": 0,
                       "delivery_without_order": 1, "delivery_unknown_runner": 6}
+
+
+def test_published_table_is_registered_by_name(spark):
+    _, runs = delivery(spark)
+    path = scratch() + "/runner_orders"
+    publish_table(runs, path, table="delivery_feed.runner_orders")
+    publish_table(runs, path, table="delivery_feed.runner_orders")
+    assert spark.table("delivery_feed.runner_orders").count() == 10
+    publish_table(runs.limit(3), path, mode="append", table="delivery_feed.runner_orders")
+    assert spark.table("delivery_feed.runner_orders").count() == 13
+
+
+def test_strict_cleaning_fails_on_unparseable_text(spark):
+    from pyspark.errors import PySparkException
+    from ladle.operators.cleaning import clean_deliveries
+    _, runs = delivery(spark)
+    assert clean_deliveries(runs, strict=True).count() == 10
+    bad = frame(spark, "runner_orders", [(1, 1, "2021-01-01 10:00:00", "1.2.3", "5", None)])
+    with pytest.raises(PySparkException):
+        clean_deliveries(bad, strict=True).collect()
+    assert clean_deliveries(bad).collect()[0][3] is None
+
+
+def test_stage_snapshot_does_not_see_later_input(spark):
+    from ladle.sources.publish import stage
+    path = scratch() + "/members"
+    frame(spark, "members", [("A", None)]).write.parquet(path)
+    snapshot = stage(spark.read.parquet(path), "members_snapshot")
+    frame(spark, "members", [("B", None)]).write.mode("append").parquet(path)
+    assert snapshot.count() == 1
+    assert spark.table("members_snapshot").count() == 1
+    assert stage(spark.read.parquet(path), materialize=False).count() == 2
