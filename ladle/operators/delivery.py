@@ -36,21 +36,34 @@ def order_groups(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("n_items"))
 
 
-def pickup_minutes(items: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Minutes field of each runner's mean wait from order to pickup, weighted
-    by pizzas: every (item, delivery row) pair of an order counts.
-
-    The mean is kept as an exact (seconds, pairs) sum and the field taken
-    with truncating division, so 75 minutes gives 15 and the sign of a
-    negative mean (pickup logged before the order) is kept.
+def pickup_minutes(items: DataFrame, deliveries: DataFrame, per_order: bool = False,
+                   total_minutes: bool = False) -> DataFrame:
+    """Each runner's mean wait from order to pickup.
+
+    By default every (pizza, delivery row) pair of an order counts, so a
+    three-pizza order weighs three times, and the result is the minutes
+    *field* of the mean (``avg_arrival_minutes``): 75 minutes gives 15, and
+    the sign of a negative mean (pickup logged before the order) is kept.
+    ``per_order=True`` counts each timed order once against each picked-up
+    delivery row (pass each raw delivery row once, see ``distinct_deliveries``);
+    ``total_minutes=True`` returns the mean in minutes as ``avg_minutes``.
+
+    The mean is kept as an exact (seconds, pairs) sum and divided once.
     """
-    joined = order_groups(items).join(deliveries, "order_id")
-    wait = seconds_between(F.col("order_time"), F.col("pickup_time"))
-    stats = joined.groupBy("runner_id").agg(
-        F.sum(wait * F.col("n_items")).alias("wait_seconds"),
-        F.sum(F.when(wait.isNotNull(), F.col("n_items"))).alias("pairs"))
-    return stats.select("runner_id", minute_field(F.col("wait_seconds"),
-                                                  F.coalesce(F.col("pairs"), F.lit(0)))
+    if per_order:
+        pairs = order_waits(items, deliveries).withColumn("weight", F.lit(1).cast("long"))
+    else:
+        pairs = (order_groups(items).join(deliveries, "order_id")
+                 .withColumn("wait_seconds", seconds_between(F.col("order_time"), F.col("pickup_time")))
+                 .withColumnRenamed("n_items", "weight"))
+    stats = pairs.groupBy("runner_id").agg(
+        F.sum(F.col("wait_seconds") * F.col("weight")).alias("wait_seconds"),
+        F.coalesce(F.sum(F.when(F.col("wait_seconds").isNotNull(), F.col("weight"))),
+                   F.lit(0)).alias("pairs"))
+    if total_minutes:
+        mean = F.when(F.col("pairs") > 0, F.col("wait_seconds") / F.col("pairs") / 60.0)
+        return stats.select("runner_id", mean.cast("double").alias("avg_minutes"))
+    return stats.select("runner_id", minute_field(F.col("wait_seconds"), F.col("pairs"))
                         .alias("avg_arrival_minutes"))
 
 
@@ -70,8 +83,7 @@ def order_waits(items: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def pickup_minutes_per_order(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean total minutes from order to pickup per runner, each order once."""
-    return (order_waits(items, deliveries).groupBy("runner_id")
-            .agg((F.avg("wait_seconds") / 60.0).alias("avg_minutes")))
+    return pickup_minutes(items, deliveries, per_order=True, total_minutes=True)
 
 
 def prep_time_by_size(items: DataFrame, deliveries: DataFrame) -> DataFrame:

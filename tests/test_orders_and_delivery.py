@@ -190,3 +190,12 @@ def test_order_status_summary(spark, sample):
     got = dict((r[0], r[1]) for r in rows(M.order_status_summary(
         clean_order_items(more), runs.unionByName(clean_deliveries(extra)))))
     assert (got["other_cancelled"], got["assigned_not_picked"], got["no_runner"]) == (1, 1, 1)
+
+
+def test_pickup_minutes_options(spark, sample):
+    items, runs, _ = sample
+    got = {r[0]: round(r[1], 2) for r in rows(R.pickup_minutes(items, runs, per_order=True,
+                                                                total_minutes=True))}
+    assert got == {1: -180.67, 2: 20.01, 3: 10.47}
+    weighted = {r[0]: round(r[1], 2) for r in rows(R.pickup_minutes(items, runs, total_minutes=True))}
+    assert weighted[1] == round(-87956 / 6 / 60, 2)
