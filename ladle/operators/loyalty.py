@@ -181,25 +181,28 @@ def member_sales(member_counts: DataFrame) -> DataFrame:
         "n_items")
 
 
-def _rows_on_chosen_date(rows: DataFrame, chosen: Column) -> DataFrame:
-    """Every item of each customer on the date picked by aggregate ``chosen``."""
+def _rows_on_first_date(rows: DataFrame, date_order: Column) -> DataFrame:
+    """Every item of each customer on the date that sorts first by ``date_order``.
+
+    Items are first collapsed to (customer, date, product) counts, so a window
+    partition holds at most one row per day and product of one customer, and
+    the rank filter lets Spark keep only each customer's first date before
+    the shuffle.
+    """
     per_day = (rows.groupBy("customer_id", "order_date", "product_name")
                .agg(F.sum("n_items").alias("n_items")))
-    picked = rows.groupBy("customer_id").agg(chosen.alias("picked_date"))
-    on_date = per_day.join(
-        picked,
-        (per_day["customer_id"] == picked["customer_id"])
-        & per_day["order_date"].eqNullSafe(picked["picked_date"]))
+    by_date = Window.partitionBy("customer_id").orderBy(date_order)
+    first = per_day.withColumn("purchase_order", F.rank().over(by_date)).filter(F.col("purchase_order") == 1)
     return repeat_rows(
-        on_date.select(per_day["customer_id"], "product_name", "order_date",
-                       F.lit(1).cast("long").alias("purchase_order"), "n_items"),
+        first.select("customer_id", "product_name", "order_date",
+                     F.col("purchase_order").cast("long"), "n_items"),
         "n_items")
 
 
 def first_after_join(member_counts: DataFrame) -> DataFrame:
     """Every item bought on each member's first purchase date on or after joining."""
     after = member_counts.filter(F.col("membership") == "X")
-    return _rows_on_chosen_date(after, F.min("order_date"))
+    return _rows_on_first_date(after, F.col("order_date").asc_nulls_last())
 
 
 def last_before_join(member_counts: DataFrame) -> DataFrame:
@@ -209,8 +212,7 @@ def last_before_join(member_counts: DataFrame) -> DataFrame:
     first would place it.
     """
     before = member_counts.filter(F.col("membership") == "")
-    latest = F.when(F.count_if(F.col("order_date").isNull()) == 0, F.max("order_date"))
-    return _rows_on_chosen_date(before, latest)
+    return _rows_on_first_date(before, F.col("order_date").desc_nulls_first())
 
 
 def spend_before_join(member_counts: DataFrame) -> DataFrame:
