@@ -47,9 +47,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                    .join(labels.select("id"), "id", "left_semi"))
         updated = updated.checkpoint(eager=True)
         changed = (updated.alias("n").join(labels.alias("o"), "id")
-                   .filter(F.col("n.component") != F.col("o.component")).limit(1).count())
+                   .filter(F.col("n.component") != F.col("o.component")))
+        stable = changed.isEmpty()
         labels = updated
-        if changed == 0:
+        if stable:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 

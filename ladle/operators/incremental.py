@@ -16,9 +16,7 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("order_date", T.DateType())])
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
