@@ -347,13 +347,17 @@ def join_month_cohort_activity(purchases: DataFrame, menu: DataFrame,
     enrolled = (upsert_members(members).filter(F.col("join_date").isNotNull())
                 .withColumn("cohort", F.trunc("join_date", "month")))
     sizes = enrolled.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    since = ((F.year("order_date") * 12 + F.month("order_date"))
+    since = ((F.year("month") * 12 + F.month("month"))
              - (F.year("join_date") * 12 + F.month("join_date")))
-    activity = (priced_purchases(purchases, menu).filter(F.col("order_date").isNotNull())
-                .join(enrolled, "customer_id")
+    # Spend per customer and month first: one row per active month of a
+    # customer reaches the join with the member table.
+    monthly = (priced_purchases(purchases, menu).filter(F.col("order_date").isNotNull())
+               .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+               .agg(F.sum("price").alias("spend")))
+    activity = (monthly.join(enrolled, "customer_id")
                 .groupBy("cohort", since.cast("int").alias("months_since_join"))
-                .agg(F.count_distinct("customer_id").alias("active_members"),
-                     F.sum("price").cast("long").alias("spend")))
+                .agg(F.count(F.lit(1)).alias("active_members"),
+                     F.sum("spend").cast("long").alias("spend")))
     return activity.join(sizes, "cohort").select(
         "cohort", "months_since_join", "cohort_size", "active_members", "spend")
 

@@ -98,8 +98,10 @@ def orphan_keys(purchases: DataFrame, menu: DataFrame, members: DataFrame,
         keys = rows.select(F.col(key).alias("k"))
         if name != "purchase_not_member":
             keys = keys.filter(F.col("k").isNotNull())
-        missing = keys.join(other.select(F.col(other_key).alias("k")).distinct(), "k", "left_anti")
-        grouped = missing.groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
+        # Count rows per key first, so a key holding many rows is one row
+        # by the time it is shuffled for the anti join.
+        per_key = keys.groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
+        grouped = per_key.join(other.select(F.col(other_key).alias("k")).distinct(), "k", "left_anti")
         if distinct:
             grouped = grouped.withColumn("rows", F.lit(1).cast("long"))
         return grouped.select(F.lit(name).alias("check_name"),

@@ -52,7 +52,8 @@ def stream_member_points(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or run_folder(spark, "stream_member_points")
     menu, members = tables(spark, data_dir, "menu", "members")
     purchases = source_stream(spark, data_dir, "purchases")
-    return jobs.run_keyed(jobs.member_points(purchases, menu, members), out_dir, ["customer_id"])
+    points = jobs.run_keyed(jobs.purchase_points(purchases, menu), out_dir, ["customer_id"])
+    return jobs.member_points(points, members)
 
 
 def stream_delivery_success_rate(spark: SparkSession, data_dir: str,

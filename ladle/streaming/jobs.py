@@ -34,17 +34,29 @@ def delivery_counts(runner_orders: DataFrame) -> DataFrame:
             .agg(F.count("pickup").alias("delivered"), F.count(F.lit(1)).alias("total")))
 
 
-def member_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
-                  rate: int = POINTS_PER_UNIT, multipliers: dict[str, int] | None = None) -> DataFrame:
-    """Running loyalty points per member against static menu and members tables."""
+def purchase_points(purchases: DataFrame, menu: DataFrame, rate: int = POINTS_PER_UNIT,
+                    multipliers: dict[str, int] | None = None) -> DataFrame:
+    """Running points per customer over priced purchases, before membership."""
     multipliers = SUSHI_BONUS if multipliers is None else multipliers
-    enrolled = members.filter(F.col("join_date").isNotNull()).select("customer_id")
     points = F.col("price") * F.lit(rate) * product_multiplier(F.col("product_name"), multipliers)
     return (purchases.join(menu.select("product_id", "product_name", "price"), "product_id")
-            .join(enrolled, "customer_id")
             .groupBy("customer_id").agg(F.sum(points).cast("long").alias("total_points")))
 
 
+def member_points(points: DataFrame, members: DataFrame) -> DataFrame:
+    """Points of members: each customer's points once per member row with a
+    join date, as if every purchase were joined to every such row.
+
+    Applying membership when the result is read keeps the stream free of a
+    join keyed by customer, so a customer holding many purchases is only a
+    running sum in state.
+    """
+    enrolled = (members.filter(F.col("join_date").isNotNull()).groupBy("customer_id")
+                .agg(F.count(F.lit(1)).alias("member_rows")))
+    return points.join(enrolled, "customer_id").select(
+        "customer_id", (F.col("total_points") * F.col("member_rows")).cast("long").alias("total_points"))
+
+
 def distinct_rows(runner_orders: DataFrame) -> DataFrame:
     """Each distinct row the first time it is seen; the seen rows are kept in state."""
     return runner_orders.dropDuplicates()

@@ -57,8 +57,8 @@ def test_keyed_aggregates_match_batch(spark):
     assert_same_rows(rows(spend), rows(loyalty.customer_spend(purchases, menu)))
     points = stream_in_two_steps(
         spark, purchases, PURCHASES,
-        lambda s, o: jobs.run_keyed(jobs.member_points(s, menu, members), o, ["customer_id"]))
-    assert_same_rows(rows(points), rows(loyalty.loyalty_points(
+        lambda s, o: jobs.run_keyed(jobs.purchase_points(s, menu), o, ["customer_id"]))
+    assert_same_rows(rows(jobs.member_points(points, members)), rows(loyalty.loyalty_points(
         loyalty.member_item_counts(purchases, menu, members))))
 
 
