@@ -84,3 +84,27 @@ def test_hourly_windows_within_lateness_bound(spark):
     # One input file is one micro-batch, so no row can arrive late.
     assert joined.filter("pizza_count != c or orders != o").count() == 0
     assert got.count() == got.select("window_start").distinct().count()
+
+
+def test_hourly_windows_drop_rows_later_than_two_hours(spark):
+    from tests.samples import T, frame
+    # Made-up orders: a morning, the next day, one more order, then a late
+    # batch for the first morning, whose window has already been emitted.
+    first = [(1, 1, 1, "", "", T(2021, 1, 1, 10, 5)), (2, 1, 1, "", "", T(2021, 1, 1, 10, 40)),
+             (2, 1, 2, "", "", T(2021, 1, 1, 10, 40))]
+    second = [(3, 2, 1, "", "", T(2021, 1, 2, 9, 0)), (4, 2, 1, "", "", T(2021, 1, 2, 12, 30))]
+    third = [(7, 4, 1, "", "", T(2021, 1, 2, 13, 0))]
+    late = [(5, 3, 1, "", "", T(2021, 1, 1, 10, 50)), (6, 3, 1, "", "", T(2021, 1, 2, 11, 10))]
+    source, out = tempfile.mkdtemp(prefix="ladle-src-"), tempfile.mkdtemp(prefix="ladle-out-")
+    for i, part in enumerate((first, second, third, late)):
+        frame(spark, "customer_orders", part).coalesce(1).write.parquet(f"{source}/part-{i}")
+    stream = read_stream(spark, source + "/*", CUSTOMER_ORDERS, max_files_per_trigger=1)
+    everything = frame(spark, "customer_orders", first + second + third + late)
+    result = jobs.run_hourly_windows(stream, everything, out).collect()
+    got = {r[0]: (r[2], r[3]) for r in result}
+    assert len(got) == len(result)
+    # The late 10:50 row is over two hours behind 2021-01-02 13:00 and is dropped;
+    # 11:10 on the second day is within two hours of 12:30 and counts. Windows
+    # still open at the end (11:00 to 13:00) are emitted once at the end.
+    assert got == {T(2021, 1, 1, 10): (3, 2), T(2021, 1, 2, 9): (1, 1), T(2021, 1, 2, 11): (1, 1),
+                   T(2021, 1, 2, 12): (1, 1), T(2021, 1, 2, 13): (1, 1)}
