@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import cleaning, delivery, loyalty, orders, quality
-from ladle.plans.quality_jobs import publish_sources
+from ladle.plans.quality_jobs import publish_sources, run_concurrently
 from ladle.session import run_folder
 from ladle.sources.publish import publish_table, stage
 from ladle.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES, SCHEMAS
@@ -26,11 +26,12 @@ def _read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _publish_answers(spark: SparkSession, root: str,
                      answers: list[tuple[int, str, Callable[[], DataFrame]]]) -> DataFrame:
-    summary = []
-    for number, name, build in answers:
+    """Publish every answer; independent answers run as concurrent Spark jobs."""
+    def publish(answer: tuple[int, str, Callable[[], DataFrame]]) -> tuple[int, str, str, int]:
+        number, name, build = answer
         path = f"{root}/answers/{name}"
-        summary.append((number, name, path, publish_table(build(), path).count()))
-    return spark.createDataFrame(summary, SUMMARY)
+        return number, name, path, publish_table(build(), path).count()
+    return spark.createDataFrame(run_concurrently(publish, answers), SUMMARY)
 
 
 def loyalty_case_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +66,9 @@ def delivery_case_study(spark: SparkSession, data_dir: str) -> DataFrame:
     customer_orders, runner_orders, runners, pizza_names = (
         _read_published(spark, f"{root}/tables", n)
         for n in ("customer_orders", "runner_orders", "runners", "pizza_names"))
-    items = publish_table(cleaning.clean_order_items(customer_orders), f"{root}/clean/customer_orders")
-    runs = publish_table(cleaning.clean_deliveries(runner_orders), f"{root}/clean/runner_orders")
+    items, runs = run_concurrently(lambda job: publish_table(*job), [
+        (cleaning.clean_order_items(customer_orders), f"{root}/clean/customer_orders"),
+        (cleaning.clean_deliveries(runner_orders), f"{root}/clean/runner_orders")])
     audit = quality.union_all([
         quality.column_profile(customer_orders, "customer_orders", "raw"),
         quality.column_profile(runner_orders, "runner_orders", "raw"),

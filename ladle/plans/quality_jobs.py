@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import cleaning, quality
@@ -13,6 +17,9 @@ from ladle.sources.tables import read_table
 
 LOAD_SUMMARY = "table_name string, rows_read bigint, rows_written bigint"
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def publish_sources(spark: SparkSession, source_dir: str, target_dir: str,
                     names: tuple[str, ...]) -> DataFrame:
@@ -25,11 +32,21 @@ def publish_sources(spark: SparkSession, source_dir: str, target_dir: str,
     published table read back) per table.
     """
     typed = {name: read_table(spark, source_dir, name) for name in names}
-    summary = []
-    for name, df in typed.items():
-        published = publish_table(df, f"{target_dir.rstrip('/')}/{name}")
-        summary.append((name, df.count(), published.count()))
-    return spark.createDataFrame(summary, LOAD_SUMMARY)
+
+    def publish(name: str) -> tuple[str, int, int]:
+        published = publish_table(typed[name], f"{target_dir.rstrip('/')}/{name}")
+        return name, typed[name].count(), published.count()
+    return spark.createDataFrame(run_concurrently(publish, list(names)), LOAD_SUMMARY)
+
+
+def run_concurrently(fn: Callable[[T], R], items: list[T], workers: int = 4) -> list[R]:
+    """Apply ``fn`` to independent items from a few threads, keeping their order.
+
+    Each call submits its own Spark jobs; small jobs that leave most of the
+    cluster idle then overlap instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
 
 
 def load_loyalty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
