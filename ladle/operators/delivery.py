@@ -14,6 +14,8 @@ from ladle.functions.numeric import half_up_mean, minute_field, truncated_percen
 from ladle.functions.predicates import NAMED_CANCELLATIONS, cancelled_by_name, delivered_by_name
 from ladle.functions.temporal import seconds_between, week_start
 
+# First day of the first signup week, and the longest expected wait from
+# order to pickup, in seconds.
 ANCHOR = "2021-01-01"
 TWO_HOURS = 7200
 

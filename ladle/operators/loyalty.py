@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ladle.functions.rows import repeat_rows
 
-SUSHI_BONUS = {"sushi": 2}
+# Points earned per currency unit spent, and the products (exact names) whose
+# points are multiplied, with their multiplier.
 POINTS_PER_UNIT = 10
+SUSHI_BONUS = {"sushi": 2}
 
 
 def priced_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ladle.functions.predicates import NAMED_CANCELLATIONS, cancelled_by_name, delivered_by_name
 from ladle.functions.temporal import weekday_name
 
+# Pizza ids counted by the product mix, with their column names.
 PRODUCTS = {1: "meat_lovers", 2: "vegetarian"}
 
 
@@ -170,6 +171,7 @@ def daily_order_funnel(items: DataFrame, deliveries: DataFrame,
         F.count_if(F.col("cancelled")).alias("cancelled"))
 
 
+# Final order statuses, in the order they are tested.
 ORDER_STATUSES = ("picked_up", "restaurant_cancelled", "customer_cancelled", "other_cancelled",
                   "assigned_not_picked", "no_runner")
 
