@@ -9,6 +9,7 @@ from ladle.sources.tables import read_table
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read the named source tables from ``data_dir`` in their declared schemas."""
     return [read_table(spark, data_dir, n) for n in names]
 
 

@@ -30,51 +30,62 @@ def member_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_sales_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced purchases of every customer with the membership flag, non-members included."""
     return ops.member_sales(_member_counts(spark, data_dir, members_only=False))
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total price of every priced item per customer."""
     purchases, menu = tables(spark, data_dir, "purchases", "menu")
     return ops.customer_spend(purchases, menu)
 
 
 def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct purchase days per customer."""
     (purchases,) = tables(spark, data_dir, "purchases")
     return ops.visit_days(purchases)
 
 
 def first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's first item: earliest date, then lowest product id."""
     purchases, menu = tables(spark, data_dir, "purchases", "menu")
     return ops.first_purchase(purchases, menu)
 
 
 def top_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most bought product name and its count."""
     purchases, menu = tables(spark, data_dir, "purchases", "menu")
     return ops.top_product(purchases, menu)
 
 
 def favourite_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most bought product names, ties kept."""
     purchases, menu = tables(spark, data_dir, "purchases", "menu")
     return ops.favourite_products(purchases, menu)
 
 
 def first_after_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item bought on each member's first purchase date on or after joining."""
     return ops.first_after_join(_member_counts(spark, data_dir))
 
 
 def last_before_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item bought on each member's last purchase date before joining."""
     return ops.last_before_join(_member_counts(spark, data_dir))
 
 
 def spend_before_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and items per member before joining."""
     return ops.spend_before_join(_member_counts(spark, data_dir))
 
 
 def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' points: 10 per unit spent, doubled for sushi, purchases before joining included."""
     return ops.loyalty_points(_member_counts(spark, data_dir))
 
 
 def loyalty_points_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points for every purchasing customer, members or not."""
     return ops.loyalty_points(_member_counts(spark, data_dir, members_only=False))
 
 
@@ -85,37 +96,45 @@ def first_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_week_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members' points to the end of January 2021 with double points in the first week."""
     return ops.first_week_points(ops.first_week_sales(_member_counts(spark, data_dir)))
 
 
 def customer_loyalty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per purchasing customer: spend, visits, favourite, membership, points."""
     return ops.customer_loyalty_profile(*_loyalty(spark, data_dir))
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the highest spend, ranked."""
     purchases, menu = tables(spark, data_dir, "purchases", "menu")
     return ops.top_spenders(purchases, menu)
 
 
 def visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the previous visit for every customer visit day."""
     (purchases,) = tables(spark, data_dir, "purchases")
     return ops.visit_gaps(purchases)
 
 
 def monthly_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items and spend per customer and calendar month."""
     purchases, menu = tables(spark, data_dir, "purchases", "menu")
     return ops.monthly_customer_spend(purchases, menu)
 
 
 def cumulative_member_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of each member's points at the end of every month they bought."""
     return ops.cumulative_member_points(_member_counts(spark, data_dir))
 
 
 def member_spend_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean spend per visit day before and after joining, per member."""
     return ops.member_spend_uplift(*_loyalty(spark, data_dir))
 
 
 def join_month_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active members and spend per join-month cohort and months since joining."""
     return ops.join_month_cohort_activity(*_loyalty(spark, data_dir))
 
 
@@ -134,20 +153,24 @@ def append_purchases_incremental(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def co_purchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of products bought together by a customer on one day."""
     purchases, menu = tables(spark, data_dir, "purchases", "menu")
     return graph.co_purchase_components(purchases, menu)
 
 
 def approx_distinct_customers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per purchase day."""
     (purchases,) = tables(spark, data_dir, "purchases")
     return approx.approx_distinct_customers_per_day(purchases)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most bought product names with their counts."""
     purchases, menu = tables(spark, data_dir, "purchases", "menu")
     return approx.approx_top_products(purchases, menu)
 
 
 def product_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items, revenue and distinct buyers per product and month."""
     purchases, menu = tables(spark, data_dir, "purchases", "menu")
     return ops.product_revenue_by_month(purchases, menu)

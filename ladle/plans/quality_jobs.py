@@ -50,10 +50,12 @@ def run_concurrently(fn: Callable[[T], R], items: list[T], workers: int = 4) ->
 
 
 def load_loyalty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish purchases, menu and members in their declared schemas; rows read and written."""
     return publish_sources(spark, data_dir, run_folder(spark, "loyalty_tables"), LOYALTY_TABLES)
 
 
 def load_delivery_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the six delivery tables in their declared schemas; rows read and written."""
     return publish_sources(spark, data_dir, run_folder(spark, "delivery_tables"), DELIVERY_TABLES)
 
 
@@ -99,6 +101,7 @@ def dedupe_delivery_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows, repeats and conflicting keys per table."""
     names = ("purchases", "members", "customer_orders", "runner_orders", "runners", "menu")
     return quality.union_all([quality.duplicate_summary(df, name)
                               for name, df in zip(names, tables(spark, data_dir, *names))])

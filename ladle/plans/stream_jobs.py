@@ -24,24 +24,28 @@ def source_stream(spark: SparkSession, data_dir: str, name: str,
 
 
 def stream_clean_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean runner_orders as it streams in; append cleaned rows and a quarantine of unparseable ones."""
     out_dir = out_dir or run_folder(spark, "stream_clean_deliveries")
     clean, _ = jobs.run_clean_deliveries(source_stream(spark, data_dir, "runner_orders"), out_dir)
     return spark.read.schema(CLEAN_DELIVERIES).parquet(clean)
 
 
 def stream_dedupe_delivery_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pass each distinct runner_orders row once, however late a repeat arrives."""
     out_dir = out_dir or run_folder(spark, "stream_dedupe_delivery_feed")
     path = jobs.run_distinct_rows(source_stream(spark, data_dir, "runner_orders"), out_dir)
     return spark.read.schema(RUNNER_ORDERS).parquet(path)
 
 
 def stream_volume_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running pizzas per hour of day as orders stream in."""
     out_dir = out_dir or run_folder(spark, "stream_volume_by_hour")
     items = source_stream(spark, data_dir, "customer_orders")
     return jobs.run_keyed(jobs.hourly_volume(items), out_dir, ["hour_of_day"])
 
 
 def stream_customer_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running spend per customer as purchases stream in."""
     out_dir = out_dir or run_folder(spark, "stream_customer_spend")
     (menu,) = tables(spark, data_dir, "menu")
     purchases = source_stream(spark, data_dir, "purchases")
@@ -49,6 +53,7 @@ def stream_customer_spend(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_member_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running loyalty points of members as purchases stream in."""
     out_dir = out_dir or run_folder(spark, "stream_member_points")
     menu, members = tables(spark, data_dir, "menu", "members")
     purchases = source_stream(spark, data_dir, "purchases")
@@ -58,6 +63,7 @@ def stream_member_points(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_delivery_success_rate(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
+    """Running picked-up and assigned rows and success percent per runner."""
     out_dir = out_dir or run_folder(spark, "stream_delivery_success_rate")
     counts = jobs.run_keyed(jobs.delivery_counts(source_stream(spark, data_dir, "runner_orders")),
                             out_dir, ["runner_id"])
@@ -66,6 +72,7 @@ def stream_delivery_success_rate(spark: SparkSession, data_dir: str,
 
 def stream_hourly_order_windows(spark: SparkSession, data_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
+    """Pizzas and orders per clock hour, closing windows two hours behind the latest order."""
     out_dir = out_dir or run_folder(spark, "stream_hourly_order_windows")
     items = source_stream(spark, data_dir, "customer_orders")
     return jobs.run_hourly_windows(items, read_table(spark, data_dir, "customer_orders"), out_dir)
