@@ -9,22 +9,35 @@ from ladle.session import ensure_checkpoint_dir
 
 def publish_table(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None, fmt: str = "parquet",
-                  table: str | None = None) -> DataFrame:
+                  table: str | None = None,
+                  bucket_by: tuple[str, int] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back with ``df``'s schema.
 
     ``mode='overwrite'`` replaces the table, ``'append'`` adds to it. With
     ``table='namespace.name'`` the files are also registered in the session
     catalog as an external table (the namespace is created if missing), so
     later SQL can read them by name.
+
+    ``bucket_by=(column, buckets)`` (needs ``table``) hash-buckets and sorts
+    the files by that column. Tables bucketed alike on a join or grouping key
+    are read already co-partitioned, so later joins and aggregations on the
+    key shuffle neither side.
     """
+    spark = df.sparkSession
+    if bucket_by:
+        if not table:
+            raise ValueError("bucketed tables are published by name: pass table=")
+        column, buckets = bucket_by
+        _ensure_namespace(spark, table)
+        (df.write.mode(mode).format(fmt).option("path", path)
+         .bucketBy(buckets, column).sortBy(column).saveAsTable(table))
+        return spark.table(table).select(*df.columns)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    spark = df.sparkSession
     if table:
-        if "." in table:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+        _ensure_namespace(spark, table)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=path, source=fmt, schema=df.schema)
         if partition_by:
@@ -32,6 +45,11 @@ def publish_table(df: DataFrame, path: str, mode: str = "overwrite",
     return spark.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
 
 
+def _ensure_namespace(spark, table: str) -> None:
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+
+
 def stage(df: DataFrame, name: str | None = None, materialize: bool = True) -> DataFrame:
     """Share ``df`` between later questions, optionally as a snapshot.
 

@@ -131,3 +131,23 @@ def test_stage_snapshot_does_not_see_later_input(spark):
     assert snapshot.count() == 1
     assert spark.table("members_snapshot").count() == 1
     assert stage(spark.read.parquet(path), materialize=False).count() == 2
+
+
+def test_bucketed_tables_join_without_shuffling(spark):
+    from ladle.operators import orders
+    from ladle.operators.cleaning import clean_deliveries, clean_order_items
+    from tests.plans_util import physical_plan
+    orders_df, runs = delivery(spark)
+    root = scratch()
+    items = publish_table(clean_order_items(orders_df), f"{root}/items", table="bucketed.items",
+                          bucket_by=("order_id", 4))
+    deliveries = publish_table(clean_deliveries(runs), f"{root}/runs", table="bucketed.runs",
+                               bucket_by=("order_id", 4))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = physical_plan(orders.largest_delivered_order(items, deliveries))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Exchange hashpartitioning" not in plan
+    assert orders.largest_delivered_order(items, deliveries).collect()[0][0] == 3
