@@ -22,10 +22,20 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
-def append_files(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def _with_trigger(writer, processing_time: str | None):
+    """Run continuously every ``processing_time``, or to the end of the
+    available input when it is None."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer.trigger(availableNow=True)
+
+
+def append_files(stream: DataFrame, path: str, checkpoint: str,
+                 processing_time: str | None = None) -> StreamingQuery:
     """Append rows to a Parquet table; the file sink's log makes it exactly-once."""
-    return (stream.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path))
+    writer = (stream.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return _with_trigger(writer, processing_time).start(path)
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -38,10 +48,12 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def append_changelog(aggregate: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def append_changelog(aggregate: DataFrame, path: str, checkpoint: str,
+                     processing_time: str | None = None) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a changelog at ``path``."""
-    return (aggregate.writeStream.outputMode("update").foreachBatch(changelog_writer(path))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (aggregate.writeStream.outputMode("update").foreachBatch(changelog_writer(path))
+              .option("checkpointLocation", checkpoint))
+    return _with_trigger(writer, processing_time).start()
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], values: list[str],

@@ -98,13 +98,27 @@ def run_distinct_rows(runner_orders: DataFrame, out_dir: str) -> str:
     return path
 
 
+def start_keyed(aggregate: DataFrame, out_dir: str, processing_time: str | None = "1 minute"):
+    """Start a keyed streaming aggregate writing its changelog below ``out_dir``.
+
+    With a ``processing_time`` the query keeps running (stop it with
+    ``query.stop()``); read its current values with ``latest_keyed``.
+    """
+    return append_changelog(aggregate, f"{out_dir}/changelog", f"{out_dir}/_checkpoints/aggregate",
+                            processing_time)
+
+
+def latest_keyed(aggregate: DataFrame, out_dir: str, keys: list[str]) -> DataFrame:
+    """The latest value per key written by ``start_keyed`` so far."""
+    values = [c for c in aggregate.columns if c not in keys]
+    return read_latest(aggregate.sparkSession, f"{out_dir}/changelog", keys, values, aggregate.schema)
+
+
 def run_keyed(aggregate: DataFrame, out_dir: str, keys: list[str]) -> DataFrame:
     """Run a keyed streaming aggregate to the end of its input and read back
     the latest value per key."""
-    log = f"{out_dir}/changelog"
-    run(append_changelog(aggregate, log, f"{out_dir}/_checkpoints/aggregate"))
-    values = [c for c in aggregate.columns if c not in keys]
-    return read_latest(aggregate.sparkSession, log, keys, values, aggregate.schema)
+    run(start_keyed(aggregate, out_dir, processing_time=None))
+    return latest_keyed(aggregate, out_dir, keys)
 
 
 def delivery_success_rate(counts: DataFrame) -> DataFrame:

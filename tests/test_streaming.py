@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ladle.operators import delivery, loyalty, quality
 from ladle.operators.cleaning import clean_deliveries, delivery_quarantine
+from ladle.operators.orders import volume_by_hour
 from ladle.sources.schemas import CUSTOMER_ORDERS, PURCHASES, RUNNER_ORDERS
 from ladle.streaming import jobs
 from ladle.streaming.io import read_stream
@@ -108,3 +109,17 @@ def test_hourly_windows_drop_rows_later_than_two_hours(spark):
     # still open at the end (11:00 to 13:00) are emitted once at the end.
     assert got == {T(2021, 1, 1, 10): (3, 2), T(2021, 1, 2, 9): (1, 1), T(2021, 1, 2, 11): (1, 1),
                    T(2021, 1, 2, 12): (1, 1), T(2021, 1, 2, 13): (1, 1)}
+
+
+def test_continuous_aggregate_can_be_read_while_running(spark):
+    (orders,) = tables(spark, data_dir(SF), "customer_orders")
+    source, out = tempfile.mkdtemp(prefix="ladle-src-"), tempfile.mkdtemp(prefix="ladle-out-")
+    orders.write.parquet(f"{source}/part-0")
+    volume = jobs.hourly_volume(read_stream(spark, source + "/*", CUSTOMER_ORDERS))
+    query = jobs.start_keyed(volume, out, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert_same_rows(rows(jobs.latest_keyed(volume, out, ["hour_of_day"])),
+                         rows(volume_by_hour(orders)))
+    finally:
+        query.stop()
