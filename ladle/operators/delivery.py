@@ -24,7 +24,7 @@ def weekly_signups(runners: DataFrame, anchor: str | dt.date = ANCHOR, days: int
                    floor: bool = False) -> DataFrame:
     """Registrations per ``days``-long period from ``anchor``.
 
-    ``floor=False`` keeps the signed remainder of the original report (dates
+    ``floor=False`` keeps the sign of the day offset in the remainder (dates
     before the anchor move forward); ``floor=True`` places them in earlier
     periods. Undated runners form a NULL group.
     """

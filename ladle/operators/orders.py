@@ -79,7 +79,7 @@ def largest_delivered_order(items: DataFrame, deliveries: DataFrame,
 def _change_flags(blank_is_change: bool) -> tuple[Column, Column, Column]:
     """(changed, unchanged, both) for cleaned items.
 
-    ``blank_is_change=True`` tests for NULL as the original report did after
+    ``blank_is_change=True`` (the published definition) tests for NULL after
     cleaning had replaced every NULL, so every item reads as changed.
     ``False`` treats '' as "no change".
     """
