@@ -174,3 +174,9 @@ def product_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items, revenue and distinct buyers per product and month."""
     purchases, menu = tables(spark, data_dir, "purchases", "menu")
     return ops.product_revenue_by_month(purchases, menu)
+
+
+def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, new and retained customers per month, with the retention rate."""
+    (purchases,) = tables(spark, data_dir, "purchases")
+    return ops.monthly_retention(purchases)

@@ -145,3 +145,14 @@ def test_cumulative_points_end_at_loyalty_points(spark):
     for customer, month, _, total in sorted(cumulative, key=lambda r: (r[0], r[1])):
         last[customer] = total
     assert last == dict(rows(L.loyalty_points(ms)))
+
+
+def test_monthly_retention(spark):
+    # Made-up customers: X buys in January and February, Y only in February,
+    # Z in January and March.
+    sales = [("X", D(2021, 1, 5), 1), ("X", D(2021, 2, 3), 1), ("Y", D(2021, 2, 9), 2),
+             ("Z", D(2021, 1, 20), 3), ("Z", D(2021, 3, 1), 3), ("Z", None, 3)]
+    purchases, _, _ = loyalty(spark, sales=sales)
+    got = {r[0]: r[1:] for r in rows(L.monthly_retention(purchases))}
+    assert got == {D(2021, 1, 1): (2, 2, 0, None), D(2021, 2, 1): (2, 1, 1, 0.5),
+                   D(2021, 3, 1): (1, 0, 0, 0.0)}
