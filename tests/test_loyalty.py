@@ -156,3 +156,20 @@ def test_monthly_retention(spark):
     got = {r[0]: r[1:] for r in rows(L.monthly_retention(purchases))}
     assert got == {D(2021, 1, 1): (2, 2, 0, None), D(2021, 2, 1): (2, 1, 1, 0.5),
                    D(2021, 3, 1): (1, 0, 0, 0.0)}
+
+
+def test_points_and_promotion_parameters(spark):
+    ms = counts(spark)
+    # 5 points per unit, curry tripled: A = 10*5 + 3*15*5*2 + 12*5*3 = 680.
+    got = dict(rows(L.loyalty_points(ms, rate=5, multipliers={"curry": 3})))
+    assert got["A"] == 10 * 5 + 3 * 15 * 5 * 2 + 12 * 5 * 3
+    week = L.first_week_sales(ms, days=2, before="2021-01-12")
+    flagged = sorted((r[0], r[1]) for r in rows(week) if r[5] == "X")
+    assert flagged == [("A", D(2021, 1, 7))]
+    points = dict(rows(L.first_week_points(week, promo=3, multipliers={})))
+    assert points["A"] == 10 * 10 + 15 * 10 + 15 * 10 * 3 + 12 * 10 + 2 * 12 * 10
+
+
+def test_top_k_products(spark):
+    purchases, menu, _ = loyalty(spark)
+    assert rows(L.top_product(purchases, menu, k=3)) == [("ramen", 8), ("curry", 4), ("sushi", 3)]

@@ -199,3 +199,12 @@ def test_pickup_minutes_options(spark, sample):
     assert got == {1: -180.67, 2: 20.01, 3: 10.47}
     weighted = {r[0]: round(r[1], 2) for r in rows(R.pickup_minutes(items, runs, total_minutes=True))}
     assert weighted[1] == round(-87956 / 6 / 60, 2)
+
+
+def test_product_mix_and_week_parameters(spark, sample):
+    items, _, _ = sample
+    mix = {r[0]: r[1:] for r in rows(M.product_mix(items, products={2: "veg", 3: "unknown"}))}
+    assert mix[105] == (1, 0)
+    runners = frame(spark, "runners", RUNNER_ROWS)
+    assert_same_rows(rows(R.weekly_signups(runners, anchor="2021-01-03", days=14, floor=True)),
+                     [(D(2020, 12, 20), 1), (D(2021, 1, 3), 3)])
