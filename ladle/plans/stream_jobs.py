@@ -19,8 +19,11 @@ from ladle.streaming.io import read_stream
 
 def source_stream(spark: SparkSession, data_dir: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` from ``data_dir`` (``<name>.parquet``)."""
-    return read_stream(spark, data_dir, SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
+    """Stream table ``name`` (``<name>.parquet``, one file or a folder of files) from ``data_dir``."""
+    # The one-character class makes the path a glob, which the file stream
+    # source accepts whether the table is a single file or a folder.
+    path = f"{data_dir.rstrip('/')}/{name}.parque[t]"
+    return read_stream(spark, path, SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_clean_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
