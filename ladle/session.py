@@ -37,23 +37,29 @@ def scratch_root(spark: SparkSession) -> str:
 
     Jobs write their published tables, staged snapshots and streaming
     checkpoints below it, so every executor can read them back after a loss.
+    Without that setting, the session's checkpoint folder is used; when
+    neither is set, a folder below the warehouse directory
+    (``spark.sql.warehouse.dir``, the shared table storage) becomes the
+    session's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            root = current
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach (for example an object-store prefix)")
+        context = spark.sparkContext
+        if not context.getCheckpointDir():
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+            if not warehouse:
+                raise ValueError("spark.checkpoint.dir is not set; point it at a folder every "
+                                 "executor can reach (for example an object-store prefix)")
+            context.setCheckpointDir(warehouse.rstrip("/") + "/_ladle_scratch")
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the shared folder."""
+    root = scratch_root(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_root(spark) + "/rdd")
+        spark.sparkContext.setCheckpointDir(root + "/rdd")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
