@@ -60,3 +60,8 @@ def test_results_do_not_depend_on_partitioning(spark):
         assert ordered(loyalty_jobs.favourite_products(spark, folder)) == before
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_first_week_cutoff_reaches_the_purchases_scan(spark):
+    plan = physical_plan(loyalty_jobs.first_week_points(spark, data_dir("sf0.01")))
+    assert "LessThan(order_date,2021-02-01)" in plan
