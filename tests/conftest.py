@@ -36,8 +36,8 @@ def spark() -> SparkSession:
     session.stop()
 
 
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
+def duck_views(folder: str, names: tuple[str, ...] = SOURCE_TABLES) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in names:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
