@@ -167,13 +167,14 @@ def distance_duration_correlation(deliveries: DataFrame) -> DataFrame:
             .filter(F.col("distance").isNotNull() & F.col("duration").isNotNull())
             .select("runner_id", F.col("distance").cast("double").alias("d"),
                     F.col("duration").cast("double").alias("t")))
+    # Covariance over the product of standard deviations, divided only when
+    # both are positive: Spark's corr fails on a constant measure under ANSI.
     stats = rows.groupBy("runner_id").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("d", "t").alias("r"),
-        F.min("d").alias("d_min"), F.max("d").alias("d_max"),
-        F.min("t").alias("t_min"), F.max("t").alias("t_max"))
-    defined = ((F.col("n") >= 2) & (F.col("d_min") < F.col("d_max"))
-               & (F.col("t_min") < F.col("t_max")))
-    return stats.select("runner_id", "n", F.when(defined, F.col("r")).alias("correlation"))
+        F.count(F.lit(1)).alias("n"), F.covar_pop("d", "t").alias("cov"),
+        F.stddev_pop("d").alias("sd_d"), F.stddev_pop("t").alias("sd_t"))
+    defined = (F.col("n") >= 2) & (F.col("sd_d") > 0) & (F.col("sd_t") > 0)
+    return stats.select("runner_id", "n", F.when(defined, F.col("cov") / (F.col("sd_d") * F.col("sd_t")))
+                        .alias("correlation"))
 
 
 def timing_anomaly_report(items: DataFrame, deliveries: DataFrame,
