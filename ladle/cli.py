@@ -36,6 +36,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Parse ``argv`` and list or run a job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="ladle", description=__doc__)
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -25,4 +25,5 @@ def delivered_by_name(cancellation: Column,
 
 
 def picked_up(pickup_time: Column) -> Column:
+    """The runner picked the order up (a pickup time is present)."""
     return pickup_time.isNotNull()

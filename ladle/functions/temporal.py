@@ -33,6 +33,7 @@ def weekday_name(ts: Column, padded: bool = False) -> Column:
 
 
 def month_start(day: Column) -> Column:
+    """First day of the calendar month of ``day``."""
     return F.trunc(day, "month")
 
 

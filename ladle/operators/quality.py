@@ -55,6 +55,7 @@ def column_profile(df: DataFrame, table_name: str, stage: str | None = None,
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames with the same columns, matched by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

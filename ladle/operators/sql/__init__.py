@@ -17,4 +17,5 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
+    """The SQL text of job ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()

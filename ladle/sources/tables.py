@@ -74,6 +74,7 @@ def load_typed(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``data_dir``: ``<name>.parquet``, a file or a folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -83,4 +84,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several source tables from ``data_dir`` in their declared schemas."""
     return [read_table(spark, data_dir, n) for n in names]

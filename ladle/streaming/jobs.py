@@ -93,6 +93,7 @@ def run_clean_deliveries(runner_orders: DataFrame, out_dir: str) -> tuple[str, s
 
 
 def run_distinct_rows(runner_orders: DataFrame, out_dir: str) -> str:
+    """Append each distinct row once to ``out_dir``; returns the table path."""
     path = f"{out_dir}/runner_orders"
     run(append_files(distinct_rows(runner_orders), path, f"{out_dir}/_checkpoints/distinct"))
     return path
@@ -122,6 +123,7 @@ def run_keyed(aggregate: DataFrame, out_dir: str, keys: list[str]) -> DataFrame:
 
 
 def delivery_success_rate(counts: DataFrame) -> DataFrame:
+    """Truncated success percent from streamed picked-up and assigned counts."""
     return counts.withColumn("delivery_percent",
                              truncated_percent(F.col("delivered"), F.col("total")))
 
