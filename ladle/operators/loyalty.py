@@ -395,3 +395,24 @@ def monthly_retention(purchases: DataFrame) -> DataFrame:
     return (per_month.join(earlier, "month", "left")
             .withColumn("retention_rate", F.col("retained_customers") / F.col("previous_active"))
             .drop("previous_active"))
+
+
+def spend_per_visit_by_status(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Visit days, items and spend by membership status on the day of the
+    visit: 'non_member', 'before_joining' or 'after_joining' (earliest join
+    date per customer), with mean spend and items per visit day.
+
+    Purchases are first reduced to one row per customer and day.
+    """
+    enrolled = upsert_members(members).filter(F.col("join_date").isNotNull())
+    daily = (priced_purchases(purchases, menu).filter(F.col("order_date").isNotNull())
+             .groupBy("customer_id", "order_date")
+             .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("spend")))
+    status = (F.when(F.col("join_date").isNull(), F.lit("non_member"))
+              .when(F.col("order_date") < F.col("join_date"), F.lit("before_joining"))
+              .otherwise(F.lit("after_joining")))
+    return (daily.join(enrolled, "customer_id", "left").groupBy(status.alias("status"))
+            .agg(F.count(F.lit(1)).alias("visit_days"), F.sum("items").cast("long").alias("items"),
+                 F.sum("spend").cast("long").alias("spend"))
+            .withColumn("spend_per_visit", F.col("spend") / F.col("visit_days"))
+            .withColumn("items_per_visit", F.col("items") / F.col("visit_days")))

@@ -180,3 +180,8 @@ def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active, new and retained customers per month, with the retention rate."""
     (purchases,) = tables(spark, data_dir, "purchases")
     return ops.monthly_retention(purchases)
+
+
+def spend_per_visit_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit days, items and spend per visit for non-members and for members before and after joining."""
+    return ops.spend_per_visit_by_status(*_loyalty(spark, data_dir))

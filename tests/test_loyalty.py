@@ -173,3 +173,12 @@ def test_points_and_promotion_parameters(spark):
 def test_top_k_products(spark):
     purchases, menu, _ = loyalty(spark)
     assert rows(L.top_product(purchases, menu, k=3)) == [("ramen", 8), ("curry", 4), ("sushi", 3)]
+
+
+def test_spend_per_visit_by_status(spark):
+    purchases, menu, members = loyalty(spark)
+    got = {r[0]: r[1:4] for r in rows(L.spend_per_visit_by_status(purchases, menu, members))}
+    # A: 01-01 before joining (25); 01-07, 01-10, 01-11 after (15, 12, 24).
+    # B: 01-01, 01-02, 01-04 before (15, 15, 10); 01-11, 01-16, 02-01 after (10, 12, 12).
+    assert got == {"before_joining": (4, 5, 65), "after_joining": (6, 7, 85),
+                   "non_member": (2, 3, 36)}
