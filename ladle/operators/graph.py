@@ -17,14 +17,18 @@ from ladle.session import ensure_checkpoint_dir
 
 
 def co_purchase_edges(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """(src, dst) star edges between menu products sharing a basket (customer, day)."""
+    """(src, dst) star edges between menu products sharing a basket (customer, day).
+
+    Each basket's distinct products are gathered in one aggregation (a set
+    bounded by the menu, combined map-side); every product then links to the
+    basket's smallest one.
+    """
     baskets = (purchases.filter(F.col("order_date").isNotNull())
                .join(menu.select("product_id"), "product_id", "left_semi")
-               .select("customer_id", "order_date", "product_id").distinct())
-    roots = baskets.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("root"))
-    return (baskets.join(roots, ["customer_id", "order_date"])
-            .filter(F.col("product_id") != F.col("root"))
-            .select(F.col("product_id").alias("src"), F.col("root").alias("dst")).distinct())
+               .groupBy("customer_id", "order_date")
+               .agg(F.collect_set("product_id").alias("products")))
+    return (baskets.select(F.explode("products").alias("src"), F.array_min("products").alias("dst"))
+            .filter(F.col("src") != F.col("dst")).distinct())
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
