@@ -376,19 +376,19 @@ def monthly_retention(purchases: DataFrame) -> DataFrame:
     """Per calendar month: customers buying, those new that month, those who
     also bought the month before, and that share of the previous month's buyers.
 
-    Works on distinct (customer, month) pairs, so the month-over-month join
-    matches at most one row per pair on either side.
+    Works on distinct (customer, month) pairs; the window over a customer's
+    months holds at most one row per calendar month.
     """
     active = (purchases.filter(F.col("order_date").isNotNull())
               .select("customer_id", F.trunc("order_date", "month").alias("month")).distinct())
-    previous = active.select("customer_id", F.add_months("month", 1).alias("month"),
-                             F.lit(True).alias("was_active"))
-    first = active.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    flagged = (active.join(previous, ["customer_id", "month"], "left")
-               .join(first, "customer_id"))
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    flagged = active.select(
+        "month",
+        (F.row_number().over(by_month) == 1).alias("is_new"),
+        (F.lag("month").over(by_month) == F.add_months("month", -1)).alias("was_active"))
     per_month = flagged.groupBy("month").agg(
         F.count(F.lit(1)).alias("active_customers"),
-        F.count_if(F.col("month") == F.col("first_month")).alias("new_customers"),
+        F.count_if(F.col("is_new")).alias("new_customers"),
         F.count_if(F.col("was_active")).alias("retained_customers"))
     earlier = per_month.select(F.add_months("month", 1).alias("month"),
                                F.col("active_customers").alias("previous_active"))
