@@ -28,7 +28,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[8]", "ladle-tests", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[8]", "ladle-tests", {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="ladle-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ladle-tests-"))
