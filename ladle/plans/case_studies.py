@@ -69,9 +69,9 @@ def delivery_case_study(spark: SparkSession, data_dir: str) -> DataFrame:
     # The cleaned feeds are bucketed alike by order_id: the order-level
     # aggregations and item-delivery joins below then shuffle neither table.
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    namespace = "delivery_report_" + root.rstrip("/").rsplit("/", 1)[-1]
+    prefix = "delivery_report_" + root.rstrip("/").rsplit("/", 1)[-1]
     items, runs = run_concurrently(lambda job: publish_table(
-        job[0], f"{root}/clean/{job[1]}", table=f"{namespace}.{job[1]}", bucket_by=("order_id", buckets)), [
+        job[0], f"{root}/clean/{job[1]}", table=f"{prefix}_{job[1]}", bucket_by=("order_id", buckets)), [
         (cleaning.clean_order_items(customer_orders), "customer_orders"),
         (cleaning.clean_deliveries(runner_orders), "runner_orders")])
     audit = quality.union_all([
