@@ -151,3 +151,17 @@ def test_bucketed_tables_join_without_shuffling(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "Exchange hashpartitioning" not in plan
     assert orders.largest_delivered_order(items, deliveries).collect()[0][0] == 3
+
+
+def test_json_and_orc_sources(spark):
+    from ladle.sources.schemas import MENU, PURCHASES
+    folder = scratch()
+    with open(f"{folder}/menu.json", "w") as f:
+        f.write('{"product_id": 1, "product_name": "sushi", "price": 10}\n'
+                '{"product_id": 2, "product_name": "curry"}\n')
+    got = rows(load_typed(spark, f"{folder}/menu.json", MENU, fmt="json"))
+    assert sorted(got, key=lambda r: r[0]) == [(1, "sushi", 10), (2, "curry", None)]
+    purchases = frame(spark, "purchases", [("A", None, 1), ("B", None, 2)])
+    purchases.write.orc(f"{folder}/purchases.orc")
+    assert sorted(rows(load_typed(spark, f"{folder}/purchases.orc", PURCHASES, fmt="orc"))) == \
+        [("A", None, 1), ("B", None, 2)]
