@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.session import ensure_checkpoint_dir
@@ -58,3 +60,8 @@ def run_bounds(frame: pd.DataFrame, keys: list[str]) -> np.ndarray:
         values = frame[key].to_numpy()
         new[1:] |= values[1:] != values[:-1]
     return np.append(np.flatnonzero(new), len(frame))
+
+
+def located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that a path or URI lies in, and the path there."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
