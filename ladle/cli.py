@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("data_dir", help="folder holding the source tables")
+    run.add_argument("--out-dir", help="folder a load or stream keeps its tables in, to resume there")
     run.add_argument("--output", help="write the result here as Parquet (replacing it)")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
@@ -55,8 +56,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    options = {"out_dir": args.out_dir} if args.out_dir else {}
+    if options and "out_dir" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"job {args.job!r} keeps no tables of its own")
     spark = spark or build_session(app_name=f"ladle-{args.job}")
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

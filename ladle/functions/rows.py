@@ -9,9 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+#: Copies of a row that are written together.
+COPIES_TOGETHER = 1000
 
-def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
-    """Emit each row ``count_col`` times and drop the count column."""
-    return (df.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"),
-                                                          F.col(count_col).cast("long"))))
-            .drop("_copy", count_col))
+
+def repeat_rows(df: DataFrame, count_col: str, together: int = COPIES_TOGETHER) -> DataFrame:
+    """Emit each row ``count_col`` times and drop the count column.
+
+    The copies are dealt out over all tasks in portions before they are
+    made, so that one customer's rows do not all come from one task.
+    """
+    others = [c for c in df.columns if c != count_col]
+    # A stated number, since the portions look too small to be worth many tasks.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    portions = (df.where(F.col(count_col) > 0)
+                .withColumn("_first", F.explode(F.sequence(
+                    F.lit(0).cast("long"), F.col(count_col).cast("long") - 1, F.lit(together).cast("long"))))
+                .repartition(tasks, "_first", *others))
+    copies = F.least(F.col(count_col).cast("long") - F.col("_first"), F.lit(together).cast("long"))
+    return (portions.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+            .select(*others))

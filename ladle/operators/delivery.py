@@ -165,14 +165,17 @@ def distance_duration_correlation(deliveries: DataFrame) -> DataFrame:
     raw delivery row once (``distinct_deliveries``)."""
     rows = (deliveries
             .filter(F.col("distance").isNotNull() & F.col("duration").isNotNull())
-            .select("runner_id", F.col("distance").cast("double").alias("d"),
+            .select("runner_id", "distance", "duration", F.col("distance").cast("double").alias("d"),
                     F.col("duration").cast("double").alias("t")))
     # Covariance over the product of standard deviations, divided only when
-    # both are positive: Spark's corr fails on a constant measure under ANSI.
+    # neither measure is constant. The exact decimals tell that; merged partial
+    # deviations of a constant may be slightly above 0.
     stats = rows.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("n"), F.covar_pop("d", "t").alias("cov"),
-        F.stddev_pop("d").alias("sd_d"), F.stddev_pop("t").alias("sd_t"))
-    defined = (F.col("n") >= 2) & (F.col("sd_d") > 0) & (F.col("sd_t") > 0)
+        F.stddev_pop("d").alias("sd_d"), F.stddev_pop("t").alias("sd_t"),
+        (F.min("distance") < F.max("distance")).alias("d_varies"),
+        (F.min("duration") < F.max("duration")).alias("t_varies"))
+    defined = F.col("d_varies") & F.col("t_varies")
     return stats.select("runner_id", "n", F.when(defined, F.col("cov") / (F.col("sd_d") * F.col("sd_t")))
                         .alias("correlation"))
 

@@ -31,7 +31,7 @@ def co_purchase_edges(purchases: DataFrame, menu: DataFrame) -> DataFrame:
             .filter(F.col("src") != F.col("dst")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest node id reachable from each node.
 
     ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` and is
@@ -43,7 +43,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     links = links.checkpoint(eager=True)
     labels = nodes.select("id", F.col("id").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = (links.join(labels.withColumnRenamed("id", "dst"), "dst")
                    .select(F.col("src").alias("id"), "component"))
         updated = (labels.unionByName(offered).groupBy("id")
@@ -56,7 +56,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = updated
         if stable:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def co_purchase_components(purchases: DataFrame, menu: DataFrame) -> DataFrame:

@@ -138,18 +138,19 @@ def join_month_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.join_month_cohort_activity(*_loyalty(spark, data_dir))
 
 
-def upsert_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all enrolment messages into a fresh member table and read it back."""
+def upsert_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all enrolment messages into the member table in ``out_dir`` (a new one by default)."""
     (members,) = tables(spark, data_dir, "members")
-    return incremental.merge_members(members, run_folder(spark, "members") + "/members")
+    return incremental.merge_members(members, out_dir or run_folder(spark, "members"))
 
 
-def append_purchases_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load purchases day by day into a day-partitioned table and read it back."""
+def append_purchases_incremental(spark: SparkSession, data_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Load new and changed days into the day table in ``out_dir`` (a new one by default)."""
     (purchases,) = tables(spark, data_dir, "purchases")
-    root = run_folder(spark, "purchases_by_day")
-    incremental.append_by_day(purchases, f"{root}/purchases", f"{root}/_loaded_days")
-    return incremental.read_day_table(spark, f"{root}/purchases")
+    out_dir = out_dir or run_folder(spark, "purchases_by_day")
+    incremental.append_by_day(purchases, out_dir)
+    return incremental.read_day_table(spark, out_dir)
 
 
 def co_purchase_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ladle.functions.cleaning import measure_from_text, timestamp_from_text
 from ladle.functions.lists import id_list
 from ladle.functions.numeric import half_up_mean, minute_field, truncated_percent
+from ladle.functions.rows import repeat_rows
 from ladle.functions.temporal import week_start
 
 SETTINGS = settings(max_examples=8, deadline=None,
@@ -139,3 +140,13 @@ def test_minute_field_and_percent(spark, pairs):
                                  truncated_percent(F.abs(F.col("s")) % (F.col("n") + 1), F.col("n"))).collect()
     assert [r[0] for r in got] == [python_minute_field(s, n) for s, n in pairs]
     assert [r[1] for r in got] == [None if n == 0 else (abs(s) % (n + 1)) * 100 // n for s, n in pairs]
+
+
+def test_copies_of_a_frequent_row_come_from_many_tasks(spark):
+    counted = spark.createDataFrame([("house", 5000), ("A", 3), ("B", 0)], "customer_id string, n long")
+    copies = repeat_rows(counted, "n", together=100)
+    tasks = copies.groupBy("customer_id", F.spark_partition_id()).count().groupBy("customer_id").agg(
+        F.sum("count"), F.count("*")).collect()
+    found = {r[0]: (r[1], r[2]) for r in tasks}
+    assert found["house"][0] == 5000 and found["house"][1] >= 4
+    assert found["A"][0] == 3 and "B" not in found
