@@ -58,8 +58,8 @@ def fit_rotation(sample: np.ndarray, bits: int, rounds: int = 50,
                  seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """(mean, projection) whose signs quantise ``sample`` with the least error found."""
     mean = sample.mean(axis=0)
-    _, _, axes = np.linalg.svd(sample - mean, full_matrices=True)
-    axes = axes[:bits].T
+    _, axes = np.linalg.eigh((sample - mean).T @ (sample - mean))
+    axes = axes[:, ::-1][:, :bits]
     low = (sample - mean) @ axes
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1],) * 2))
     for _ in range(rounds):
