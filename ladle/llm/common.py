@@ -25,6 +25,11 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out by ``columns`` to all tasks, however small they are: each means much work."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def words_of(text: str | None) -> list[bytes]:
     """UTF-8 words between ASCII white space, with A-Z in lower case; none for null."""
     return text.encode("utf-8", "replace").lower().split() if text else []

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ladle.llm.common import keep
+from ladle.llm.common import keep, spread
 
 #: Columns that name a pair of tiles, in sort order; ``second`` tells a pair's two sides apart.
 PAIR = ["bucket", "tile", "other"]
@@ -38,11 +38,11 @@ def tile_pairs(members: DataFrame, tile_rows: int, reach: int) -> DataFrame:
         .drop("total"))
     place = F.col("begin") + F.pmod(F.xxhash64("member"), F.col("size"))
     own = F.coalesce(F.floor(place / tile_rows), F.lit(0))
-    return (members.join(large, ["bucket", "level"], "left")
-            .withColumn("own", own)
-            .withColumn("met", F.explode(F.sequence(F.coalesce("low", F.lit(0)),
-                                                    F.coalesce("high", F.lit(0)))))
-            .withColumn("tile", F.least("own", "met")).withColumn("other", F.greatest("own", "met"))
-            .withColumn("second", F.col("own") > F.col("met"))
-            .select(*PAIR, "second", *[c for c in members.columns if c != "bucket"])
-            .repartition(*PAIR).sortWithinPartitions(*PAIR, "second"))
+    pairs = (members.join(large, ["bucket", "level"], "left")
+             .withColumn("own", own)
+             .withColumn("met", F.explode(F.sequence(F.coalesce("low", F.lit(0)),
+                                                     F.coalesce("high", F.lit(0)))))
+             .withColumn("tile", F.least("own", "met")).withColumn("other", F.greatest("own", "met"))
+             .withColumn("second", F.col("own") > F.col("met"))
+             .select(*PAIR, "second", *[c for c in members.columns if c != "bucket"]))
+    return spread(pairs, *PAIR).sortWithinPartitions(*PAIR, "second")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ladle.llm.common import keep, located, read
+from ladle.llm.common import keep, located, read, spread
 from ladle.llm.tokens import default_vocabulary, encoder, load_ranks, slices
 from ladle.session import run_folder
 
@@ -75,7 +75,7 @@ def scan_blocks(files: DataFrame, end: int = END_OF_DOCUMENT,
     blocks = files.where("length >= 4").select(
         "path", F.explode(F.sequence(F.lit(0), F.floor(F.col("length") / 4) - 1,
                                      F.lit(block_tokens))).alias("first"))
-    return blocks.repartition("path", "first").mapInArrow(search, from_arrow_schema(_BLOCK))
+    return spread(blocks, "path", "first").mapInArrow(search, from_arrow_schema(_BLOCK))
 
 
 def document_tokens(files: DataFrame, end: int = END_OF_DOCUMENT,

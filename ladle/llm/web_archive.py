@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ladle.llm.common import keep, located, read
+from ladle.llm.common import keep, located, read, spread
 from ladle.session import run_folder
 
 #: A WARC member is closed, and the next one begun, beyond this size.
@@ -195,8 +195,8 @@ def read_packages(paths: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
                     yield pa.RecordBatch.from_pylist(
                         list(_parse(file.read_at(place["length"], place["begin"]))), _PAGE)
 
-    return (paths.select("path").mapInArrow(locate, from_arrow_schema(_RANGE))
-            .repartition("path", "begin").mapInArrow(parse, from_arrow_schema(_PAGE)))
+    ranges = spread(paths.select("path"), "path").mapInArrow(locate, from_arrow_schema(_RANGE))
+    return spread(ranges, "path", "begin").mapInArrow(parse, from_arrow_schema(_PAGE))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
