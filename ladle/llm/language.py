@@ -78,14 +78,14 @@ def _chances(scores: np.ndarray) -> np.ndarray:
 
 
 def fit(passages: list[tuple[str, list[bytes]]], epochs: int = 6, joined: int = 4,
-        batch: int = 64, rate: float = 0.3, seed: int = 0) -> Model:
+        batch: int = 256, rate: float = 0.3, seed: int = 0) -> Model:
     """Fit the field to labelled passages of equal length by gradient steps on its likelihood.
 
     Passages in random languages are joined into texts that switch between them.
     """
     languages = sorted({lang for lang, _ in passages})
     width = len(languages)
-    weights, transitions = np.zeros((_FEATURES, width)), np.zeros((width, width))
+    weights, transitions = np.zeros((_FEATURES, width), np.float32), np.zeros((width, width))
     if not passages:
         return Model(languages, weights, transitions)
     index = defaultdict(count().__next__)
@@ -94,7 +94,7 @@ def fit(passages: list[tuple[str, list[bytes]]], epochs: int = 6, joined: int =
     ends = np.append(begins[1:], len(features))
     labels = np.array([languages.index(lang) for lang, _ in passages])
     draw = np.random.default_rng(seed)
-    steepness, turning = np.full(weights.shape, 1e-6), np.full(transitions.shape, 1e-6)
+    steepness, turning = np.full(weights.shape, 1e-6, np.float32), np.full(transitions.shape, 1e-6)
     steps = max(1, epochs * len(passages) // (joined * batch))
     for _ in range(steps):
         chosen = draw.integers(len(passages), size=(batch, joined))
@@ -123,7 +123,7 @@ def fit(passages: list[tuple[str, list[bytes]]], epochs: int = 6, joined: int =
         missed = np.zeros((len(used), width))
         np.add.at(missed, at.reshape(-1), (truth - posterior).reshape(-1, width))
         slope = np.stack([np.bincount(flat, missed[owner, k], _FEATURES) for k in range(width)],
-                         axis=1) / batch
+                         axis=1).astype(np.float32) / batch
         steepness += slope ** 2
         weights += rate * slope / np.sqrt(steepness)
         slope = (np.einsum("bti,btj->ij", truth[:, :-1], truth[:, 1:]) - pairs.sum(axis=(0, 1))) / batch
