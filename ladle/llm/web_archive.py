@@ -1,6 +1,7 @@
 """Web archives packaged as ZIP files, read in place.
 
-A package holds WARC files and an index of each as stored (uncompressed) members. The
+A package holds WARC files and an index of each as stored members. Each record is
+compressed on its own, so it can be read without the others. The
 reader takes a member's place from the ZIP's central directory, or from its
 ZIP64 extension in large packages, the records' places from the index, and then reads just those
 ranges, in any number of tasks and without unpacking anything.
@@ -9,7 +10,9 @@ ranges, in any number of tasks and without unpacking anything.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import json
 import struct
 import uuid
@@ -26,7 +29,7 @@ from ladle.session import run_folder
 #: A WARC member is closed, and the next one begun, beyond this size.
 MEMBER_BYTES = 256 << 20
 #: Records are read in ranges of about this size.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 4 << 20
 _ID = "urn:page:"
 
 
@@ -47,7 +50,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
             "WARC-Payload-Digest": f"sha1:{digest(payload)}",
             "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items() if v is not None)
-    return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block)
+    return gzip.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block), 6, mtime=0)
 
 
 def write_packages(pages: DataFrame, folder: str, member_bytes: int = MEMBER_BYTES) -> DataFrame:
@@ -82,7 +85,7 @@ def write_packages(pages: DataFrame, folder: str, member_bytes: int = MEMBER_BYT
             number = 0
             while record is not None:
                 index, at = [], 0
-                with package.open(f"archive/{number:05}.warc", "w", force_zip64=True) as member:
+                with package.open(f"archive/{number:05}.warc.gz", "w", force_zip64=True) as member:
                     while record is not None and at < member_bytes:
                         member.write(record)
                         index.append({"offset": at, "length": len(record)})
@@ -141,7 +144,7 @@ def _ranges(file: pa.NativeFile, range_bytes: int) -> Iterator[tuple[int, int]]:
     for name, (begin, size) in places.items():
         if not name.startswith("archive/"):
             continue
-        index_at, index_size = places[name.replace("archive/", "indexes/").replace(".warc", ".json")]
+        index_at, index_size = places[name.replace("archive/", "indexes/").replace(".warc.gz", ".json")]
         first = end = 0
         for line in file.read_at(index_size, index_at).splitlines():
             record = json.loads(line)
@@ -153,6 +156,11 @@ def _ranges(file: pa.NativeFile, range_bytes: int) -> Iterator[tuple[int, int]]:
             yield begin + first, end - first
 
 
+def _unzipped(records: bytes) -> bytes:
+    with gzip.open(io.BytesIO(records)) as file:
+        return file.read()
+
+
 def _parse(data: bytes) -> Iterator[dict]:
     at = 0
     while at < len(data):
@@ -193,7 +201,7 @@ def read_packages(paths: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
                 store, name = located(place["path"])
                 with store.open_input_file(name) as file:
                     yield pa.RecordBatch.from_pylist(
-                        list(_parse(file.read_at(place["length"], place["begin"]))), _PAGE)
+                        list(_parse(_unzipped(file.read_at(place["length"], place["begin"])))), _PAGE)
 
     ranges = spread(paths.select("path"), "path").mapInArrow(locate, from_arrow_schema(_RANGE))
     return spread(ranges, "path", "begin").mapInArrow(parse, from_arrow_schema(_PAGE))
