@@ -1,6 +1,6 @@
 """Documents in flat token files, found by their separators alone.
 
-A token file holds 4-byte ids one after another, each document followed by an
+A token file holds ids of equal width one after another, each document followed by an
 end-of-document id, and no index. Blocks of a file are searched on their own, in any
 task. A document may begin in one block and end in another: a prefix scan over
 the blocks' short summaries tells each where its first document began and
@@ -22,10 +22,12 @@ from ladle.session import run_folder
 
 END_OF_DOCUMENT = 50256
 BLOCK_TOKENS = 1 << 20
+#: Bytes of an id: two hold every id of a vocabulary of up to 65,536 tokens.
+ID_BYTES = 2
 
 
 def write_token_files(documents: DataFrame, folder: str, vocabulary: str,
-                      end: int = END_OF_DOCUMENT) -> None:
+                      end: int = END_OF_DOCUMENT, id_bytes: int = ID_BYTES) -> None:
     """Write the ids of every whole text to flat files in ``folder``; null texts are empty."""
     shared = documents.sparkSession.sparkContext.broadcast(load_ranks(vocabulary))
 
@@ -33,11 +35,12 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str,
         ids = encoder(shared.value)
         for batch in slices(batches, 1000):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([ids(text or "").tobytes() for text in batch[0].to_pylist()], pa.binary())],
+                [pa.array([ids(text or "").astype(f"<u{id_bytes}").tobytes()
+                           for text in batch[0].to_pylist()], pa.binary())],
                 ["ids"])
 
     # The text writer puts raw bytes and a separator of any bytes to every store Spark can reach.
-    separator = int(end).to_bytes(4, "little").decode("latin-1")
+    separator = int(end).to_bytes(id_bytes, "little").decode("latin-1")
     (documents.select(F.col("text").cast("string")).mapInArrow(encode, "ids binary")
      .select(F.col("ids").cast("string")).write
      .option("lineSep", separator).option("encoding", "ISO-8859-1").text(folder))
@@ -50,7 +53,7 @@ _BLOCK = pa.schema([
 
 
 def scan_blocks(files: DataFrame, end: int = END_OF_DOCUMENT,
-                block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+                block_tokens: int = BLOCK_TOKENS, id_bytes: int = ID_BYTES) -> DataFrame:
     """Search blocks of ``files`` (path, length in bytes) for ``end``.
 
     ``ends`` holds each separator's position in the file and the tokens before
@@ -61,7 +64,8 @@ def scan_blocks(files: DataFrame, end: int = END_OF_DOCUMENT,
             for row in batch.to_pylist():
                 store, path = located(row["path"])
                 with store.open_input_file(path) as file:
-                    ids = np.frombuffer(file.read_at(4 * block_tokens, 4 * row["first"]), "<u4")
+                    ids = np.frombuffer(file.read_at(
+                        id_bytes * block_tokens, id_bytes * row["first"]), f"<u{id_bytes}")
                 at = np.flatnonzero(ids == end)
                 tokens = np.diff(at, prepend=-1) - 1
                 ends = pa.ListArray.from_arrays([0, len(at)], pa.StructArray.from_arrays(
@@ -72,21 +76,21 @@ def scan_blocks(files: DataFrame, end: int = END_OF_DOCUMENT,
                         (row["path"], row["first"], len(ids), len(at), last), _BLOCK)] + [ends],
                     schema=_BLOCK)
 
-    blocks = files.where("length >= 4").select(
-        "path", F.explode(F.sequence(F.lit(0), F.floor(F.col("length") / 4) - 1,
+    blocks = files.where(F.col("length") >= id_bytes).select(
+        "path", F.explode(F.sequence(F.lit(0), F.floor(F.col("length") / id_bytes) - 1,
                                      F.lit(block_tokens))).alias("first"))
     return spread(blocks, "path", "first").mapInArrow(search, from_arrow_schema(_BLOCK))
 
 
 def document_tokens(files: DataFrame, end: int = END_OF_DOCUMENT,
-                    block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+                    block_tokens: int = BLOCK_TOKENS, id_bytes: int = ID_BYTES) -> DataFrame:
     """(file, document, start, n_tokens) for every document of the token ``files``.
 
     ``document`` counts from 0 in each file; the separator is not part of a
     document, and adjoining separators enclose an empty one. Tokens after the last
     separator form a last document. An empty file has none.
     """
-    blocks = keep(scan_blocks(files, end, block_tokens))
+    blocks = keep(scan_blocks(files, end, block_tokens, id_bytes))
     before = (Window.partitionBy("file").orderBy("first")
               .rowsBetween(Window.unboundedPreceding, -1))
     scanned = blocks.select(
