@@ -8,9 +8,19 @@ import datetime as dt
 from pyspark.sql import Column, functions as F
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds on the wall clock since 1970 began, for a zoneless time.
+
+    Built from the time's fields, as Spark's own difference of two times goes
+    through the session time zone and its changes of clocks.
+    """
+    seconds = (F.unix_date(ts.cast("date")).cast("long") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60)
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``; negative when ``end`` is earlier."""
-    return F.timestamp_diff("SECOND", start, end)
+    return ((wall_micros(end) - wall_micros(start)) / 1_000_000).cast("long")
 
 
 def week_start(day: Column, anchor: str | dt.date = "2021-01-01", days: int = 7,
@@ -51,8 +61,7 @@ def ntz_as_instant(ts: Column) -> Column:
     Event-time watermarks need instants; this keeps hour boundaries on the
     wall clock whatever the session time zone is.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts)
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(wall_micros(ts))
 
 
 def instant_as_ntz(ts: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ladle.functions.cleaning import timestamp_from_text
 from ladle.functions.numeric import truncated_percent
@@ -128,12 +128,12 @@ def delivery_success_rate(counts: DataFrame) -> DataFrame:
                              truncated_percent(F.col("delivered"), F.col("total")))
 
 
-def _watermark(query) -> dt.datetime | None:
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).replace(tzinfo=None)
+def _watermark_hour(spark: SparkSession, checkpoint: str) -> str:
+    """The hour of the latest event-time watermark that ``checkpoint`` records."""
+    mark = F.max(F.get_json_object("value", "$.nextBatchWatermarkMs").cast("long"))
+    millis = spark.read.text(f"{checkpoint}/commits").agg(mark).first()[0] or 0
+    hour = dt.datetime(1970, 1, 1) + dt.timedelta(hours=millis // 3_600_000)
+    return hour.isoformat(" ")
 
 
 def run_hourly_windows(items: DataFrame, source: DataFrame, out_dir: str,
@@ -142,21 +142,18 @@ def run_hourly_windows(items: DataFrame, source: DataFrame, out_dir: str,
     windows still open.
 
     ``source`` is the same input read as a batch; only its rows at or after
-    the final watermark's hour are read to build the open windows, so the
+    the hour of the last recorded watermark are read to build the open windows, so the
     flush touches the tail of the input, not all of it.
     """
     closed = f"{out_dir}/closed_windows"
-    query = append_files(hourly_windows(items, lateness), closed, f"{out_dir}/_checkpoints/windows")
-    run(query)
+    checkpoint = f"{out_dir}/_checkpoints/windows"
+    run(append_files(hourly_windows(items, lateness), closed, checkpoint))
     spark = items.sparkSession
     emitted = spark.read.schema(hourly_windows(items, lateness).schema).parquet(closed)
-    tail = source.filter(F.col("order_time").isNotNull())
-    mark = _watermark(query)
-    if mark is not None:
-        tail = tail.filter(F.col("order_time") >= F.lit(mark.replace(minute=0, second=0, microsecond=0))
-                           .cast("timestamp_ntz"))
-    start = F.date_trunc("hour", F.col("order_time")).cast("timestamp_ntz")
-    open_windows = (tail.groupBy(start.alias("window_start"))
+    tail = source.filter(F.col("order_time") >= F.lit(_watermark_hour(spark, checkpoint)).cast("timestamp_ntz"))
+    hour = F.window(ntz_as_instant(F.col("order_time")), "1 hour")
+    open_windows = (tail.withColumn("hour", hour)
+                    .groupBy(instant_as_ntz(F.col("hour.start")).alias("window_start"))
                     .agg(F.count(F.lit(1)).alias("pizza_count"),
                          F.count_distinct("order_id").alias("orders"))
                     .join(emitted.select("window_start"), "window_start", "left_anti")

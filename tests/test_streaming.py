@@ -109,6 +109,23 @@ def test_hourly_windows_drop_rows_later_than_two_hours(spark):
     # still open at the end (11:00 to 13:00) are emitted once at the end.
     assert got == {T(2021, 1, 1, 10): (3, 2), T(2021, 1, 2, 9): (1, 1), T(2021, 1, 2, 11): (1, 1),
                    T(2021, 1, 2, 12): (1, 1), T(2021, 1, 2, 13): (1, 1)}
+    # Nothing new arrives: a restart changes nothing.
+    assert_same_rows([tuple(r) for r in jobs.run_hourly_windows(stream, everything, out).collect()],
+                     [tuple(r) for r in result])
+
+
+def test_hourly_windows_keep_wall_clock_hours_in_any_time_zone(spark):
+    from tests.samples import T, frame
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # a made-up order in an hour that this zone's clocks skip
+        orders = frame(spark, "customer_orders", [(1, 1, 1, "", "", T(2021, 3, 14, 2, 30))])
+        source, out = tempfile.mkdtemp(prefix="ladle-src-"), tempfile.mkdtemp(prefix="ladle-out-")
+        orders.write.parquet(f"{source}/part-0")
+        got = jobs.run_hourly_windows(read_stream(spark, source + "/*", CUSTOMER_ORDERS), orders, out)
+        assert [tuple(r) for r in got.collect()] == [(T(2021, 3, 14, 2), T(2021, 3, 14, 3), 1, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_continuous_aggregate_can_be_read_while_running(spark):
