@@ -1,4 +1,4 @@
-"""Declared schemas of the nine source tables.
+"""Declared schemas of the ten source tables.
 
 Keys are never enforced by the feeds, so every column is nullable. Runner
 fields stay raw text here; ``ladle.operators.cleaning`` types them.
@@ -23,6 +23,12 @@ MEMBERS = T.StructType([
     T.StructField("join_date", T.DateType()),
 ])
 
+PROGRAMME_CONTACTS = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("contact_date", T.DateType()),
+    T.StructField("channel", T.StringType()),
+])
+
 CUSTOMER_ORDERS = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("customer_id", T.LongType()),
@@ -75,6 +81,7 @@ SCHEMAS = {
     "purchases": PURCHASES,
     "menu": MENU,
     "members": MEMBERS,
+    "programme_contacts": PROGRAMME_CONTACTS,
     "customer_orders": CUSTOMER_ORDERS,
     "runner_orders": RUNNER_ORDERS,
     "runners": RUNNERS,
