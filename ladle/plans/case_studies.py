@@ -79,7 +79,7 @@ def delivery_case_study(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.column_profile(runner_orders, "runner_orders", "raw"),
         quality.column_profile(items, "customer_orders", "clean"),
         quality.column_profile(runs, "runner_orders", "clean")])
-    return _publish_answers(spark, root, [
+    answers = _publish_answers(spark, root, [
         (0, "audit_columns", lambda: audit),
         (1, "items_ordered", lambda: orders.items_ordered(items)),
         (2, "unique_orders", lambda: orders.unique_orders(items)),
@@ -99,3 +99,6 @@ def delivery_case_study(spark: SparkSession, data_dir: str) -> DataFrame:
         (16, "delivery_speed", lambda: delivery.delivery_speed(items, runs)),
         (17, "delivery_success_rate", lambda: delivery.delivery_success_rate(runs)),
     ])
+    for name in ("customer_orders", "runner_orders"):  # the files stay, the names go
+        spark.sql(f"DROP TABLE {prefix}_{name}")
+    return answers

@@ -22,19 +22,21 @@ R = TypeVar("R")
 
 
 def publish_sources(spark: SparkSession, source_dir: str, target_dir: str,
-                    names: tuple[str, ...]) -> DataFrame:
+                    names: tuple[str, ...], namespace: str | None = None) -> DataFrame:
     """Read each named table with its declared schema and publish it to
     ``target_dir/<name>``, replacing any earlier version.
 
     Every table is checked against its declared schema before anything is
     written, so a missing or mistyped column fails the job with nothing
-    written for that table. Returns rows read and rows written (the
-    published table read back) per table.
+    written for that table. With a ``namespace``, later sessions find the
+    tables as ``namespace.name``. Returns rows read and rows written (the published
+    table read back) per table.
     """
     typed = {name: read_table(spark, source_dir, name) for name in names}
 
     def publish(name: str) -> tuple[str, int, int]:
-        published = publish_table(typed[name], f"{target_dir.rstrip('/')}/{name}")
+        published = publish_table(typed[name], f"{target_dir.rstrip('/')}/{name}",
+                                  table=f"{namespace}.{name}" if namespace else None)
         return name, typed[name].count(), published.count()
     return spark.createDataFrame(run_concurrently(publish, list(names)), LOAD_SUMMARY)
 
@@ -49,14 +51,24 @@ def run_concurrently(fn: Callable[[T], R], items: list[T], workers: int = 4) ->
         return list(pool.map(fn, items))
 
 
-def load_loyalty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish purchases, menu and members in their declared schemas; rows read and written."""
-    return publish_sources(spark, data_dir, run_folder(spark, "loyalty_tables"), LOYALTY_TABLES)
+def load_loyalty_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        namespace: str | None = None) -> DataFrame:
+    """Publish purchases, menu and members in their declared schemas; rows read and written.
+
+    A rerun with the same ``out_dir`` replaces the tables there.
+    """
+    return publish_sources(spark, data_dir, out_dir or run_folder(spark, "loyalty_tables"),
+                           LOYALTY_TABLES, namespace)
 
 
-def load_delivery_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the six delivery tables in their declared schemas; rows read and written."""
-    return publish_sources(spark, data_dir, run_folder(spark, "delivery_tables"), DELIVERY_TABLES)
+def load_delivery_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         namespace: str | None = None) -> DataFrame:
+    """Publish the six delivery tables in their declared schemas; rows read and written.
+
+    A rerun with the same ``out_dir`` replaces the tables there.
+    """
+    return publish_sources(spark, data_dir, out_dir or run_folder(spark, "delivery_tables"),
+                           DELIVERY_TABLES, namespace)
 
 
 def audit_delivery_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def publish_table(df: DataFrame, path: str, mode: str = "overwrite",
             raise ValueError("bucketed tables are published by name: pass table=")
         column, buckets = bucket_by
         _ensure_namespace(spark, table)
-        (df.write.mode(mode).format(fmt).option("path", path)
+        # Dealt out like the buckets first, so that each bucket is one file.
+        (df.repartition(buckets, column).write.mode(mode).format(fmt).option("path", path)
          .bucketBy(buckets, column).sortBy(column).saveAsTable(table))
         return spark.table(table).select(*df.columns)
     writer = df.write.mode(mode).format(fmt)

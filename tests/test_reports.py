@@ -70,3 +70,26 @@ def test_propensity_scores_only_non_members(spark):
     assert scores.join(members, "customer_id").count() == 0
     assert scores.filter("propensity < 0 or propensity > 1").count() == 0
     assert scores.count() == scores.select("customer_id").distinct().count()
+
+
+def test_a_repeated_load_replaces_the_tables(spark, tmp_path):
+    from ladle.plans.quality_jobs import load_loyalty_tables
+    folder = data_dir("sf0.001")
+    for _ in range(2):
+        summary = load_loyalty_tables(spark, folder, str(tmp_path), "loyalty_load_test")
+    try:
+        for name, read, written in summary.collect():
+            assert read == written == spark.table(f"loyalty_load_test.{name}").count()
+    finally:
+        spark.sql("DROP DATABASE loyalty_load_test CASCADE")
+
+
+def test_the_delivery_report_leaves_no_tables_and_one_file_a_bucket(spark, tmp_path):
+    from ladle.plans.case_studies import delivery_case_study
+    from ladle.sources.publish import publish_table
+    before = {t.name for t in spark.catalog.listTables() if not t.isTemporary}
+    delivery_case_study(spark, data_dir("sf0.001"))
+    assert {t.name for t in spark.catalog.listTables() if not t.isTemporary} == before
+    publish_table(spark.range(0, 1000, 1, 5), str(tmp_path / "t"), table="bucket_test", bucket_by=("id", 4))
+    spark.sql("DROP TABLE bucket_test")
+    assert len(list((tmp_path / "t").glob("*.parquet"))) == 4
