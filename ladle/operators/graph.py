@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ladle.session import ensure_checkpoint_dir
+from ladle.sources.publish import stage
 
 
 def co_purchase_edges(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -65,3 +66,30 @@ def co_purchase_components(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "component")
             .select(F.col("id").alias("product_id"), "component", "component_size"))
+
+
+def product_pair_rules(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Support, confidence and lift of every two menu products that share a basket.
+
+    A basket is what one customer bought on one day. Equal baskets are counted
+    first; each is a set of menu products, so its pairs are bounded by the menu.
+    """
+    baskets = (purchases.filter(F.col("order_date").isNotNull())
+               .join(menu.select("product_id"), "product_id", "left_semi")
+               .groupBy("customer_id", "order_date")
+               .agg(F.sort_array(F.collect_set("product_id")).alias("products")))
+    kinds = stage(baskets.groupBy("products").agg(F.count(F.lit(1)).alias("n")))
+    shared = stage(kinds.select("products", "n", F.explode("products").alias("product_id"))
+                   .select("n", "product_id", F.explode("products").alias("other_product_id"))
+                   .groupBy("product_id", "other_product_id").agg(F.sum("n").alias("baskets_both")))
+    single = shared.filter(F.col("product_id") == F.col("other_product_id"))
+    own = (single.join(menu, "product_id")
+           .select("product_id", "product_name", F.col("baskets_both").alias("own")))
+    other = own.toDF("other_product_id", "other_product_name", "others")
+    total = kinds.agg(F.sum("n").alias("total"))  # one row
+    confidence = F.col("baskets_both") / F.col("own")
+    return (shared.filter(F.col("product_id") != F.col("other_product_id"))
+            .join(own, "product_id").join(other, "other_product_id").join(F.broadcast(total))
+            .select("product_id", "other_product_id", "product_name", "other_product_name", "baskets_both",
+                    (F.col("baskets_both") / F.col("total")).alias("support"), confidence.alias("confidence"),
+                    (confidence / (F.col("others") / F.col("total"))).alias("lift")))

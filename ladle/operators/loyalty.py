@@ -416,3 +416,32 @@ def spend_per_visit_by_status(purchases: DataFrame, menu: DataFrame, members: Da
                  F.sum("spend").cast("long").alias("spend"))
             .withColumn("spend_per_visit", F.col("spend") / F.col("visit_days"))
             .withColumn("items_per_visit", F.col("items") / F.col("visit_days")))
+
+
+def _typed_alike(code: Column) -> Column:
+    """A customer code without outer white space and with a-z as A-Z."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    return F.translate(F.regexp_replace(code, r"^[ \t\r\n]+|[ \t\r\n]+$", ""), letters, letters.upper())
+
+
+def recover_member_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Purchases under mistyped customer codes, with the member each code fits.
+
+    A code is mistyped if no member has it, but some have it but for case and outer white
+    space. ``customer_id`` is NULL if it fits several of them (``candidates``).
+    """
+    enrolled = members.filter(F.col("join_date").isNotNull()).select("customer_id").distinct()
+    fits = (enrolled.groupBy(_typed_alike(F.col("customer_id")).alias("alike"))
+            .agg(F.count(F.lit(1)).alias("candidates"), F.min("customer_id").alias("member")))
+    points = F.col("price") * POINTS_PER_UNIT * product_multiplier(F.col("product_name"), SUSHI_BONUS)
+    bought = (purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+              .join(enrolled, "customer_id", "left_anti")
+              .join(menu.withColumn("known", F.lit(1)), "product_id", "left")
+              .groupBy("customer_id")
+              .agg(F.coalesce(F.sum(F.col("n") * F.col("known")), F.lit(0)).alias("items"),
+                   F.sum(F.col("n") * F.col("price")).alias("total_spent"),
+                   F.sum(F.col("n") * points).cast("long").alias("total_points")))
+    return (bought.withColumn("alike", _typed_alike(F.col("customer_id"))).join(fits, "alike")
+            .select(F.col("customer_id").alias("typed_id"),
+                    F.when(F.col("candidates") == 1, F.col("member")).alias("customer_id"),
+                    "candidates", "items", "total_spent", "total_points"))

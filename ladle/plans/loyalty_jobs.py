@@ -186,3 +186,13 @@ def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_per_visit_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit days, items and spend per visit for non-members and for members before and after joining."""
     return ops.spend_per_visit_by_status(*_loyalty(spark, data_dir))
+
+
+def product_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which menu products sell together: support, confidence and lift of every pair."""
+    return graph.product_pair_rules(*tables(spark, data_dir, "purchases", "menu"))
+
+
+def recover_member_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases whose mistyped customer code hides a member, and what that member is owed."""
+    return ops.recover_member_purchases(*_loyalty(spark, data_dir))
