@@ -69,10 +69,21 @@ def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     owner = np.concatenate(owner)
     order = np.argsort(owner, kind="stable")
     mixed = np.concatenate(hashed)[order] * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(46)).astype(np.int64), np.searchsorted(owner[order],
+    return (mixed >> np.uint64(46)).astype(np.int32), np.searchsorted(owner[order],
                                                                       np.arange(len(words)))
 
 
+def vocabulary_features(words: list[bytes], together: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
+    """``word_features`` of a large vocabulary, a part at a time to save memory."""
+    features, begins, before = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
+    for at in range(0, len(words), together):
+        found, starts = word_features(words[at:at + together])
+        features.append(found)
+        begins.append(starts + before)
+        before += len(found)
+    return np.concatenate(features), np.concatenate(begins)
+
+
 def _chances(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores - scores.max(axis=-1, keepdims=True))
 
@@ -90,7 +101,7 @@ def fit(passages: list[tuple[str, list[bytes]]], epochs: int = 6, joined: int =
         return Model(languages, weights, transitions)
     index = defaultdict(count().__next__)
     words = np.array([[index[w] for w in ws] for _, ws in passages])
-    features, begins = word_features(list(index))
+    features, begins = vocabulary_features(list(index))
     ends = np.append(begins[1:], len(features))
     labels = np.array([languages.index(lang) for lang, _ in passages])
     draw = np.random.default_rng(seed)
