@@ -17,8 +17,12 @@ from ladle.streaming import jobs
 from ladle.streaming.io import read_stream
 
 
+#: Files that one micro-batch reads, at most, so that a long backlog is worked off in parts.
+FILES_PER_BATCH = 1000
+
+
 def source_stream(spark: SparkSession, data_dir: str, name: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream table ``name`` (``<name>.parquet``, one file or a folder of files) from ``data_dir``."""
     # The one-character class makes the path a glob, which the file stream
     # source accepts whether the table is a single file or a folder.

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "_batch"
+#: Micro-batches after which a changelog is merged.
+MERGE_EVERY = 100
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB instead of in executor memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -38,20 +56,48 @@ def append_files(stream: DataFrame, path: str, checkpoint: str,
     return _with_trigger(writer, processing_time).start(path)
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+def newest_span(spark: SparkSession, path: str) -> int:
+    """The batch with which the newest complete span of a changelog begins."""
+    try:
+        spans = spark.read.schema("id long").parquet(f"{path}/_spans")
+    except AnalysisException:  # nothing was merged yet
+        return 0
+    return spans.agg(F.max("id")).first()[0] or 0
+
+
+def changelog_writer(path: str, keys: list[str],
+                     merge_every: int = MERGE_EVERY) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each batch's updated rows to its own folder.
 
-    A replayed batch overwrites its folder, so a restart never duplicates.
+    After ``merge_every`` batches a new span begins with the latest row of every
+    key, so readers need only the newest span, however long the stream has
+    run. It is recorded once those rows are complete. Older spans are left as they are, since
+    readers may still use them. A replayed batch overwrites its folder, so a restart
+    never duplicates.
     """
+    begin = None
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        nonlocal begin
+        spark = batch.sparkSession
+        if begin is None:
+            begin = newest_span(spark, path)
+        if batch_id - begin >= merge_every:
+            values = [c for c in batch.columns if c not in keys]
+            (read_latest(spark, path, keys, values, batch.schema)
+             .write.mode("overwrite").parquet(f"{path}/span={batch_id}/{BATCH_COLUMN}={batch_id - 1}"))
+            spark.range(batch_id, batch_id + 1, 1, 1).write.mode("append").parquet(f"{path}/_spans")
+            begin = batch_id
+        batch.write.mode("overwrite").parquet(f"{path}/span={begin}/{BATCH_COLUMN}={batch_id}")
     return write
 
 
-def append_changelog(aggregate: DataFrame, path: str, checkpoint: str,
-                     processing_time: str | None = None) -> StreamingQuery:
+def append_changelog(aggregate: DataFrame, path: str, checkpoint: str, keys: list[str],
+                     processing_time: str | None = None,
+                     merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a changelog at ``path``."""
-    writer = (aggregate.writeStream.outputMode("update").foreachBatch(changelog_writer(path))
+    writer = (aggregate.writeStream.outputMode("update")
+              .foreachBatch(changelog_writer(path, keys, merge_every))
               .option("checkpointLocation", checkpoint))
     return _with_trigger(writer, processing_time).start()
 
@@ -60,7 +106,7 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], values: list[st
                 schema: T.StructType) -> DataFrame:
     """The latest row per key of a changelog (NULL keys form their own key)."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    log = spark.read.schema(full).parquet(path)
+    log = spark.read.schema(full).parquet(f"{path}/span={newest_span(spark, path)}")
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 

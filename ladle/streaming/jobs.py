@@ -11,7 +11,8 @@ from ladle.functions.numeric import truncated_percent
 from ladle.functions.temporal import instant_as_ntz, ntz_as_instant
 from ladle.operators.cleaning import clean_deliveries, delivery_quarantine
 from ladle.operators.loyalty import SUSHI_BONUS, POINTS_PER_UNIT, product_multiplier
-from ladle.streaming.io import append_changelog, append_files, read_latest, run
+from ladle.streaming.io import (MERGE_EVERY, append_changelog, append_files, read_latest, run,
+                                state_on_disk)
 
 
 def hourly_volume(items: DataFrame) -> DataFrame:
@@ -95,18 +96,21 @@ def run_clean_deliveries(runner_orders: DataFrame, out_dir: str) -> tuple[str, s
 def run_distinct_rows(runner_orders: DataFrame, out_dir: str) -> str:
     """Append each distinct row once to ``out_dir``; returns the table path."""
     path = f"{out_dir}/runner_orders"
-    run(append_files(distinct_rows(runner_orders), path, f"{out_dir}/_checkpoints/distinct"))
+    with state_on_disk(runner_orders.sparkSession):
+        query = append_files(distinct_rows(runner_orders), path, f"{out_dir}/_checkpoints/distinct")
+    run(query)
     return path
 
 
-def start_keyed(aggregate: DataFrame, out_dir: str, processing_time: str | None = "1 minute"):
+def start_keyed(aggregate: DataFrame, out_dir: str, keys: list[str],
+                processing_time: str | None = "1 minute", merge_every: int = MERGE_EVERY):
     """Start a keyed streaming aggregate writing its changelog below ``out_dir``.
 
     With a ``processing_time`` the query keeps running (stop it with
     ``query.stop()``); read its current values with ``latest_keyed``.
     """
     return append_changelog(aggregate, f"{out_dir}/changelog", f"{out_dir}/_checkpoints/aggregate",
-                            processing_time)
+                            keys, processing_time, merge_every)
 
 
 def latest_keyed(aggregate: DataFrame, out_dir: str, keys: list[str]) -> DataFrame:
@@ -115,10 +119,11 @@ def latest_keyed(aggregate: DataFrame, out_dir: str, keys: list[str]) -> DataFra
     return read_latest(aggregate.sparkSession, f"{out_dir}/changelog", keys, values, aggregate.schema)
 
 
-def run_keyed(aggregate: DataFrame, out_dir: str, keys: list[str]) -> DataFrame:
+def run_keyed(aggregate: DataFrame, out_dir: str, keys: list[str],
+              merge_every: int = MERGE_EVERY) -> DataFrame:
     """Run a keyed streaming aggregate to the end of its input and read back
     the latest value per key."""
-    run(start_keyed(aggregate, out_dir, processing_time=None))
+    run(start_keyed(aggregate, out_dir, keys, processing_time=None, merge_every=merge_every))
     return latest_keyed(aggregate, out_dir, keys)
 
 

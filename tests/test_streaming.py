@@ -12,7 +12,7 @@ from ladle.operators.cleaning import clean_deliveries, delivery_quarantine
 from ladle.operators.orders import volume_by_hour
 from ladle.sources.schemas import CUSTOMER_ORDERS, PURCHASES, RUNNER_ORDERS
 from ladle.streaming import jobs
-from ladle.streaming.io import read_stream
+from ladle.streaming.io import newest_span, read_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tests.plans_util import rows
@@ -49,6 +49,8 @@ def test_distinct_rows_stream(spark):
     (runs,) = tables(spark, data_dir(SF), "runner_orders")
     path = stream_in_two_steps(spark, runs.unionByName(runs.limit(50)), RUNNER_ORDERS, jobs.run_distinct_rows)
     assert_same_rows(rows(spark.read.parquet(path)), rows(quality.dedupe_rows(runs)))
+    offsets = path.replace("runner_orders", "_checkpoints/distinct/offsets")
+    assert "RocksDB" in "".join(r.value for r in spark.read.text(offsets).collect())
 
 
 def test_keyed_aggregates_match_batch(spark):
@@ -71,6 +73,28 @@ def test_success_rate_stream(spark):
                      rows(delivery.delivery_success_rate(clean_deliveries(runs))))
 
 
+def test_merged_changelog_keeps_the_latest_values(spark):
+    (runs,) = tables(spark, data_dir(SF), "runner_orders")
+    source, out = tempfile.mkdtemp(prefix="ladle-src-"), tempfile.mkdtemp(prefix="ladle-out-")
+    writers = split_into(source, runs, 5)
+
+    def counts():
+        stream = read_stream(spark, source + "/*", RUNNER_ORDERS, max_files_per_trigger=1)
+        return jobs.run_keyed(jobs.delivery_counts(stream), out, ["runner_id"], merge_every=2)
+
+    for write in writers[:3]:
+        write()
+    counts()
+    merged = newest_span(spark, f"{out}/changelog")
+    assert merged >= 2
+    for write in writers[3:]:
+        write()
+    result = counts()  # a restart goes on from the recorded span
+    assert newest_span(spark, f"{out}/changelog") > merged
+    assert_same_rows(rows(jobs.delivery_success_rate(result)),
+                     rows(delivery.delivery_success_rate(clean_deliveries(runs))))
+
+
 def test_hourly_windows_within_lateness_bound(spark):
     (orders,) = tables(spark, data_dir(SF), "customer_orders")
     source, out = tempfile.mkdtemp(prefix="ladle-src-"), tempfile.mkdtemp(prefix="ladle-out-")
@@ -133,7 +157,7 @@ def test_continuous_aggregate_can_be_read_while_running(spark):
     source, out = tempfile.mkdtemp(prefix="ladle-src-"), tempfile.mkdtemp(prefix="ladle-out-")
     orders.write.parquet(f"{source}/part-0")
     volume = jobs.hourly_volume(read_stream(spark, source + "/*", CUSTOMER_ORDERS))
-    query = jobs.start_keyed(volume, out, processing_time="1 second")
+    query = jobs.start_keyed(volume, out, ["hour_of_day"], processing_time="1 second")
     try:
         query.processAllAvailable()
         assert_same_rows(rows(jobs.latest_keyed(volume, out, ["hour_of_day"])),
