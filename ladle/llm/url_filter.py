@@ -4,7 +4,8 @@ Where no rule fits, a URL is judged by its template. Each host's paths form a
 tree in which segments that vary become wildcards. Branches that differ in one
 segment and do not differ significantly in their labels are merged. The labels are
 the URLs that a rule decides: a template is rejected when the smoothed share of blocked URLs
-among its labelled ones is high.
+among its labelled ones is high. A branch without labels is merged only if it mostly repeats its
+labelled siblings' URLs, and is allowed otherwise.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ PRIOR_WEIGHT = 4.0
 #: Standard errors by which a branch may differ from its siblings and still be merged.
 SIMILAR = 2.0
 
+#: The last constant segment of a template, and the variable ones below it.
+_BRANCH = r"[^/*]+((?:/\*?)*)$"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -71,32 +74,54 @@ def path_templates(paths: DataFrame, rare: float = RARE_SEGMENT) -> DataFrame:
     return paths.join(templates, ["host", "path"])
 
 
+def with_siblings(templated: DataFrame) -> DataFrame:
+    """Add ``siblings``, the template without its last constant segment, and ``shared``.
+
+    ``shared`` tells whether a sibling has a labelled URL whose path is equal but for that segment.
+    """
+    below = F.regexp_extract("template", _BRANCH, 1)
+    parts = F.split("path", "/")
+    branch = F.size(parts) - 1 - F.length(below) + F.length(F.translate(below, "/", ""))
+    others = F.array_join(F.transform(parts, lambda part, k: F.when(k == branch, "*").otherwise(part)), "/")
+    found = (templated.withColumn("siblings", F.regexp_replace("template", _BRANCH, "*$1"))
+             .withColumn("others", F.when(F.col("siblings") == F.col("template"), F.col("path"))
+                         .otherwise(others)))
+    known = (found.where("labelled > 0").select("host", "siblings", "others").distinct()
+             .withColumn("shared", F.lit(True)))
+    return found.join(known, ["host", "siblings", "others"], "left").drop("others")
+
+
 def judge_templates(templates: DataFrame, purity: float = PURITY, prior_weight: float = PRIOR_WEIGHT,
                     similar: float = SIMILAR) -> DataFrame:
     """(host, template, rejected) from each template's ``labelled`` and ``blocked`` URLs.
 
-    Branches that are equal but for their last constant segment are siblings.
+    Branches that are equal but for their last constant segment are ``siblings``.
     One whose share of blocked URLs is within ``similar`` standard errors of theirs takes part in
-    their common count, as does one without labels.
+    their common count. So does one without labels if more than half of its ``paths`` are
+    ``shared`` with labelled siblings, by as many standard errors. Nothing is rejected without labels.
     """
     total = templates.agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-    siblings = F.regexp_replace("template", r"[^/*]+((?:/\*?)*)$", "*$1")
-    branches = templates.withColumn("siblings", siblings)
-    common = branches.groupBy("host", "siblings").agg(F.sum("labelled").alias("common_labelled"),
-                                                      F.sum("blocked").alias("common_blocked"))
+    common = templates.groupBy("host", "siblings").agg(F.sum("labelled").alias("common_labelled"),
+                                                       F.sum("blocked").alias("common_blocked"))
+
+    def error(share: Column, known: Column, drawn: Column) -> Column:
+        return F.sqrt(F.greatest(share * (1 - share), F.lit(0.25) / known) / drawn)
+
     share = F.col("common_blocked") / F.col("common_labelled")
-    error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.25) / F.col("common_labelled"))
-                   / F.col("labelled"))
-    merged = (F.col("labelled") == 0) | (
-        F.abs(F.col("blocked") / F.col("labelled") - share) <= similar * error)
+    alike = F.col("shared") / F.col("paths")
+    merged = F.when(
+        F.col("labelled") == 0,
+        alike - similar * error(alike, F.col("paths"), F.col("paths")) > 0.5).otherwise(
+        F.abs(F.col("blocked") / F.col("labelled") - share)
+        <= similar * error(share, F.col("common_labelled"), F.col("labelled")))
     labelled = F.when(merged, F.col("common_labelled")).otherwise(F.col("labelled"))
     blocked = F.when(merged, F.col("common_blocked")).otherwise(F.col("blocked"))
     prior = F.coalesce(F.col("all_blocked") / F.col("all_labelled"), F.lit(0.0))
     # The totals are one row by construction.
-    return (branches.join(common, ["host", "siblings"]).join(F.broadcast(total))
+    return (templates.join(common, ["host", "siblings"]).join(F.broadcast(total))
             .select("host", "template",
-                    ((blocked + prior_weight * prior) / (labelled + prior_weight) >= purity)
-                    .alias("rejected")))
+                    ((labelled > 0) & ((blocked + prior_weight * prior) / (labelled + prior_weight)
+                                       >= purity)).alias("rejected")))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
@@ -111,8 +136,9 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
         F.count(F.lit(1)).alias("n"), F.count("fit").alias("labelled"),
         F.count_if(F.col("fit.action") == "block").alias("blocked")))
     templated = keep(path_templates(paths))
-    templates = keep(templated.groupBy("host", "template").agg(
-        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
+    templates = keep(with_siblings(templated).groupBy("host", "siblings", "template").agg(
+        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"),
+        F.count(F.lit(1)).alias("paths"), F.count("shared").alias("shared")))
     rejected = keep(templated.where("n > labelled")
                     .join(judge_templates(templates).where("rejected"), ["host", "template"])
                     .select("host", "path", "rejected"))

@@ -42,6 +42,15 @@ def test_templates_follow_their_labelled_siblings(spark):
     assert {v for url, v in verdicts.items() if "mixed.org/c" in url or "new.org" in url} == {"allow"}
 
 
+def test_branches_without_labels_need_evidence_of_their_own(spark):
+    rules = (("block", "net", "/es/"), ("block", "net", "/fr/"))
+    urls = [f"http://x.net/{part}/{i}" for k, part in enumerate(("es", "fr", "en", "de"))
+            for i in range(100 * k, 100 * k + 40)] + ["http://other.org/en/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {urls[r["page_id"]]: r["verdict"] for r in u.judge_urls(pages, rules).collect()}
+    assert {url for url, v in verdicts.items() if v == "block"} == set(urls[:80])
+
+
 def test_rare_segments_and_numbers_become_wildcards(spark):
     paths = [("h", f"/shop/item{i}/view", 1) for i in range(60)] + [("h", f"/user/{chr(97 + i % 26)}{chr(97 + i // 26)}", 1)
                                                                  for i in range(60)]
