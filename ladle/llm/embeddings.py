@@ -3,8 +3,9 @@
 Iterative quantisation learns a rotation under which the signs of a vector's
 coordinates make a balanced binary code: nearby vectors get codes that differ
 in few bits. Several tables, each keyed by another choice of code bits, retrieve
-the candidates; the original vectors then decide, in double precision. The number of
-tables follows from the similarity and the recall asked for.
+the candidates; the original vectors then decide, in double precision. Tables are
+added until they retrieve the share asked for of sample pairs that are just similar enough.
+Where all vectors fit one tile, all pairs are compared.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ SAMPLE_ROWS = 20_000
 #: Share of the pairs at the lowest similarity that the tables must retrieve.
 RECALL = 0.98
 TILE_ROWS = 4096
+#: Bits of a code, and the sample vectors that pairs are formed of to measure the recall.
+BITS = 64
+PAIRED_ROWS = 2000
 
 
 def vectors(embeddings: DataFrame) -> DataFrame:
@@ -68,6 +72,37 @@ def fit_rotation(sample: np.ndarray, bits: int, rounds: int = 50,
     return mean, axes @ rotation
 
 
+def fit_codes(sample: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """(mean, projection) to ``BITS`` signs; short vectors get further, random rotations."""
+    mean, projection = fit_rotation(sample, BITS, seed=seed)
+    draw, parts = np.random.default_rng(seed + 1), [projection]
+    while sum(p.shape[1] for p in parts) < BITS:
+        parts.append(np.linalg.qr(draw.normal(size=(len(mean),) * 2))[0])
+    return mean, np.concatenate(parts, axis=1)[:, :BITS]
+
+
+def borderline_pairs(sample: np.ndarray, similarity: float,
+                     least: int = 50, most: int = 1000) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Groups of pairs of unit vectors whose cosine is ``similarity`` or little more.
+
+    One group turns each vector of ``sample`` towards another. The other has the sample's own
+    least similar links, if there are at least ``least``.
+    """
+    other = np.roll(sample, 1, axis=0)
+    aside = other - (other * sample).sum(axis=1, keepdims=True) * sample
+    size = np.linalg.norm(aside, axis=1)
+    apart = size > 1e-6
+    turned = (similarity * sample[apart]
+              + math.sqrt(1 - similarity ** 2) * aside[apart] / size[apart, None])
+    groups = [(sample[apart], turned)] if apart.any() else []
+    cosines = np.triu(sample @ sample.T, 1)
+    x, y = np.nonzero(cosines >= max(similarity, 1e-9))
+    if len(x) >= least:
+        chosen = np.argsort(cosines[x, y], kind="stable")[:most]
+        groups.append((sample[x[chosen]], sample[y[chosen]]))
+    return groups
+
+
 def unit(packed: pd.Series | list) -> np.ndarray:
     rows = np.frombuffer(b"".join(packed)).reshape(len(packed), -1)
     # Scaled first, so that the squares of very large or small components stay finite.
@@ -76,18 +111,27 @@ def unit(packed: pd.Series | list) -> np.ndarray:
 
 
 def bit_tables(bits: int, rows: int, similarity: float, recall: float,
-               bucket_rows: int = 4096) -> list[np.ndarray]:
-    """Code bits that key each table, for ``recall`` of the pairs at ``similarity``."""
+               bucket_rows: int = 4096, agreeing: list[np.ndarray] | None = None) -> list[np.ndarray]:
+    """Code bits that key each table, for ``recall`` of the pairs at ``similarity``.
+
+    ``agreeing`` has groups of such pairs, with the bits (columns) in which each pair's codes agree:
+    tables are added until they retrieve enough of every group. When that takes more work than
+    comparing all pairs, there is one table without bits, which holds all rows together.
+    """
     width = min(bits, max(8, math.ceil(math.log2(max(rows, 1) / bucket_rows))))
     agree = (1 - math.acos(similarity) / math.pi) ** width
-    count = max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree))) if width < bits else 1
+    count = max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
     draw, order, tables = np.random.default_rng(1), np.zeros(0, int), []
-    for _ in range(count):
+    missed = [(group, len(group)) for group in agreeing or []]
+    while len(tables) < count or any(len(group) > (1 - recall) * n for group, n in missed):
+        if len(tables) >= 1 << width:
+            return [np.zeros(0, int)]
         if len(order) < width:  # every bit is used once before one comes again
             fresh = draw.permutation(bits)
             order = np.concatenate([order, fresh[~np.isin(fresh, order)]])
         tables.append(np.sort(order[:width]))
         order = order[width:]
+        missed = [(group[~group[:, tables[-1]].all(axis=1)], n) for group, n in missed]
     return tables
 
 
@@ -134,20 +178,24 @@ def _similar(classes: DataFrame, similarity: float, sample_rows: int, recall: fl
         drawn.setdefault(len(row["vector"]), []).append(bytes(row["vector"]))
     models = {}
     for size, count in sizes.items():
-        bits = min(64, size // 8)
-        some = unit(drawn[size]) if size in drawn else np.zeros((1, size // 8))
-        models[size] = (*fit_rotation(some, bits), bit_tables(bits, count, similarity, recall))
+        some = unit(drawn[size]) if size in drawn else np.eye(1, size // 8)
+        mean, projection = fit_codes(some)
+        if count <= tile_rows:
+            tables = [np.zeros(0, int)]
+        else:
+            agreeing = [((a - mean) @ projection >= 0) == ((b - mean) @ projection >= 0)
+                        for a, b in borderline_pairs(some[:PAIRED_ROWS], similarity)]
+            tables = bit_tables(BITS, count, similarity, recall, agreeing=agreeing)
+        models[size] = mean, projection, tables
 
     def code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for size, part in frame.groupby(frame["vector"].map(len)):
                 mean, projection, tables = models[size]
                 signs = (unit(part["vector"]) - mean) @ projection >= 0
-                full = np.zeros((len(part), 64), bool)
-                full[:, :signs.shape[1]] = signs
-                codes = np.packbits(full, axis=1).view(np.int64)[:, 0]
+                codes = np.packbits(signs, axis=1).view(np.int64)[:, 0]
                 for k, bits in enumerate(tables):
-                    key = np.packbits(full[:, bits], axis=1)
+                    key = np.packbits(signs[:, bits], axis=1)
                     yield pd.DataFrame({
                         "bucket": [xxhash.xxh3_64_intdigest(row.tobytes(), k * 100_003 + size)
                                    - 2 ** 63 for row in key],
@@ -155,7 +203,7 @@ def _similar(classes: DataFrame, similarity: float, sample_rows: int, recall: fl
                         "number": k, "copies": part["copies"].to_numpy(),
                         "vector": part["vector"].to_numpy()})
 
-    masks = {size: [np.packbits(np.isin(np.arange(64), bits)).view(np.int64)[0] for bits in tables]
+    masks = {size: [np.packbits(np.isin(np.arange(BITS), bits)).view(np.int64)[0] for bits in tables]
              for size, (_, _, tables) in models.items()}
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

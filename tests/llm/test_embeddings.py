@@ -37,3 +37,19 @@ def test_tables_follow_rows_and_recall():
     few, many = (embeddings.bit_tables(64, n, 0.9, 0.98) for n in (1000, 10 ** 9))
     assert {len(t) for t in few} == {8} and {len(t) for t in many} == {18}
     assert len(few) < len(many)
+
+
+def test_links_among_vectors_far_from_the_origin(spark):
+    pair = spark.createDataFrame([(1, [1.0, 0.1]), (2, [1.0, 0.2])], "vec_id long, embedding array<double>")
+    assert [r["n_links"] for r in embeddings.near_duplicates(pair).collect()] == [1, 1]
+
+    draw = np.random.default_rng(4)
+    for size in (3, 48):
+        bases = draw.normal(size=(400, size)) / np.sqrt(size) + 2 * np.eye(1, size)
+        rows = np.concatenate([bases, bases + draw.normal(size=bases.shape) * 0.7 / np.sqrt(size)])
+        unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        expected = (unit @ unit.T >= 0.9).sum() - len(rows)
+        frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)],
+                                      "vec_id long, embedding array<double>")
+        found = embeddings.near_duplicates(frame, tile_rows=300).agg({"n_links": "sum"}).first()[0]
+        assert 0.97 * expected <= found <= expected
