@@ -31,7 +31,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
-_IDENTIFIER = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+# Groups of digits between spaces and hyphens belong together; else a word is a candidate.
+_IDENTIFIER = re.compile(r"(?<!\S)[^\s0-9@]*+(?:(?<![^\W0-9_])[0-9][0-9().-]*+"
+                         r"(?:\x20(?:-\x20)?\(?[0-9][0-9().-]*+(?![\w@]))++|[0-9@]\S*+)")
+_WORD = re.compile(r"\S*[0-9@]\S*")
 #: Characters of context on either side in which a pattern's words are looked for.
 _CONTEXT = 64
 
@@ -82,12 +85,19 @@ def _mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Seeds, and the words with digits or an at sign that no rule covers, with their patterns."""
     seen = [(s, e, KINDS[k]) for s, k, e in spans]
     at = 0
-    for m in _IDENTIFIER.finditer(text) if _HINT.search(text) else ():
-        while at < len(spans) and spans[at][2] <= m.start():
+
+    def free(start: int, end: int) -> bool:
+        nonlocal at
+        while at < len(spans) and spans[at][2] <= start:
             at += 1
-        if not any(s < m.end() and e > m.start() for s, _, e in spans[at:at + len(KINDS)]):
-            word = m.group().rstrip(".,;:!?)")
-            seen.append((m.start(), m.start() + len(word), None))
+        return not any(s < end and e > start for s, _, e in spans[at:at + len(KINDS)])
+
+    for m in _IDENTIFIER.finditer(text) if _HINT.search(text) else ():
+        # Where a rule covers some of the groups, the others stand alone.
+        for part in [m] if free(*m.span()) else _WORD.finditer(text, *m.span()):
+            if part is m or free(*part.span()):
+                word = part.group().rstrip(".,;:!?)")
+                seen.append((part.start(), part.start() + len(word), None))
     return [{"start": s, "end": e, "kind": kind, "instance": text[s:e].lower(),
              "patterns": _patterns(text, s, e)} for s, e, kind in seen]
 

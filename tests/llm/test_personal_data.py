@@ -62,5 +62,21 @@ def test_patterns_of_known_identifiers_find_others(spark):
     assert (None, "call [PHONE]", 12) in texts and (101, "In room 12 we met", 17) in texts
 
 
+def test_learned_numbers_go_on_over_spaces(spark):
+    # Made-up numbers.
+    odd = ["555 010 0199", "(555) 010-0199", "555 - 010 - 0199", "555.010.0199"]
+    texts = [f"just call me +1 555 010 {i:04}" for i in range(60)] + [f"just call me {n}, ok" for n in odd]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in p.redact_personal_data(spark, docs, "").collect()}
+    assert [clean[60 + k] for k in range(len(odd))] == ["just call me [PHONE], ok"] * len(odd)
+
+    def candidates(text):
+        return [m["instance"] for m in p._mentions(text, p.regular_spans(text)) if m["kind"] is None]
+
+    assert candidates("user7 12 times") == ["user7", "12"]
+    assert candidates("room 12 2nd floor") == ["12", "2nd"]
+    assert candidates("id 555 10.0.0.1 7") == ["555", "7"]
+
+
 def test_overlapping_spans_are_replaced_once():
     assert p.redact("x 123456 y", [(2, 2, 6), (4, 3, 8)]) == "x [CARD] y"
