@@ -4,13 +4,15 @@ E-mail and IP addresses, card and phone numbers of regular form are found by
 rule. They then serve as seeds: the words around them induce patterns, and a
 graph of patterns and the identifiers they surround is scored in turns. A pattern is
 as good as the identifiers in it, an identifier as good as its patterns.
-Patterns of high confidence mark identifiers that no rule covers.
+Patterns of high confidence mark identifiers that no rule covers, and these
+support further patterns in turn.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -22,6 +24,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: Share of a pattern's identifiers that must be of its kind, and how many known ones it needs.
 CONFIDENCE = 0.9
 SUPPORT = 5
+#: Turns of scoring, at least; they go on for as long as new patterns appear.
 ROUNDS = 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -134,29 +137,32 @@ def confident_patterns(mentions: DataFrame, confidence: float = CONFIDENCE,
 
     ``mentions`` has kind (null where unknown), instance and patterns. A
     pattern's score is the mean of its distinct instances' scores for the kind, with one
-    unknown instance added; an unknown instance scores as its patterns together.
+    unknown instance added; an unknown instance scores as its patterns together. It supports
+    other patterns once a confident one surrounds it.
     """
     edges = keep(mentions.select(F.explode("patterns").alias("pattern"), "instance", "kind")
                  .groupBy("pattern", "instance").agg(F.max("kind").alias("kind")))
     totals = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"))
     known = (edges.where("kind is not null")
-             .select("pattern", "instance", "kind", F.lit(1.0).alias("score")))
+             .select("pattern", "instance", "kind", F.lit(1.0).alias("score"), F.lit(True).alias("sure")))
     unknown = edges.where("kind is null").select("pattern", "instance")
-    scored = known
-    for turn in range(rounds):
+    scored, confident = known, 0
+    for turn in count(1):
         patterns = keep(
             scored.groupBy("pattern", "kind")
-            .agg(F.sum("score").alias("sum"), F.count_if(F.col("score") == 1.0).alias("seeds"))
+            .agg(F.sum("score").alias("sum"), F.count_if("sure").alias("support"))
             .join(totals, "pattern")
-            .select("pattern", "kind", "seeds", (F.col("sum") / (F.col("n") + 1)).alias("score"))
-            .where(F.col("seeds") >= support))
-        if turn + 1 == rounds or patterns.isEmpty():
+            .select("pattern", "kind", "support", (F.col("sum") / (F.col("n") + 1)).alias("score"))
+            .where(F.col("support") >= support))
+        before, confident = confident, patterns.where(F.col("score") >= confidence).count()
+        if patterns.isEmpty() or (turn >= rounds and confident == before):
             break
         instances = (unknown.join(patterns, "pattern").groupBy("instance", "kind")
-                     .agg((1 - F.exp(F.sum(F.log1p(-F.col("score"))))).alias("score")))
+                     .agg((1 - F.exp(F.sum(F.log1p(-F.col("score"))))).alias("score"),
+                          (F.max("score") >= confidence).alias("sure")))
         scored = known.unionByName(unknown.join(instances, "instance")
                                    .select("pattern", "instance", "kind",
-                                           F.least("score", F.lit(0.999)).alias("score")))
+                                           F.least("score", F.lit(0.999)).alias("score"), "sure"))
     return patterns.where(F.col("score") >= confidence).select("pattern", "kind", "score")
 
 

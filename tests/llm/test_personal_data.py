@@ -78,5 +78,19 @@ def test_learned_numbers_go_on_over_spaces(spark):
     assert candidates("id 555 10.0.0.1 7") == ["555", "7"]
 
 
+def test_discovered_identifiers_support_new_patterns(spark):
+    # Made-up names: the last two contexts hold only names that no rule covers.
+    names = [f"user{i}(at)mail" for i in range(1040)]
+    rows = ([("email", f"u{i}@mail.example", ["write to _"]) for i in range(30_000)]
+            + [(None, name, ["write to _", "ask for _"]) for name in names[:1000]]
+            + [(None, name, ["ask for _", "signed by _"]) for name in names[1000:]]
+            + [(None, f"{i}", ["room no _"]) for i in range(40)])
+    frame = spark.createDataFrame(rows, "kind string, instance string, patterns array<string>")
+    for rounds in (1, 3):
+        found = p.confident_patterns(frame, rounds=rounds).collect()
+        assert {(r["pattern"], r["kind"]) for r in found} == {
+            ("write to _", "email"), ("ask for _", "email"), ("signed by _", "email")}
+
+
 def test_overlapping_spans_are_replaced_once():
     assert p.redact("x 123456 y", [(2, 2, 6), (4, 3, 8)]) == "x [CARD] y"
