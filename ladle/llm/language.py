@@ -35,8 +35,15 @@ _LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters separate words.
 _WORD_BYTES = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
+#: Letters of scripts written without spaces: Thai to Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+
 
 def letter_words(text: str) -> list[bytes]:
+    """The words of ``text`` in lower case; in scripts without spaces, each character is one."""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
     return text.lower().encode("utf-8", "replace").translate(_WORD_BYTES).split()
 
 
@@ -172,30 +179,55 @@ def posteriors(scores: np.ndarray, sizes: np.ndarray, transitions: np.ndarray) -
 
 def passages(labelled: DataFrame, most: int = PASSAGES, words: int = PASSAGE_WORDS,
              per_document: int = PASSAGES_PER_DOCUMENT) -> list[tuple[str, list[bytes]]]:
-    """At most about ``most`` passages from the texts of ``labelled`` (text, lang), evenly by language."""
+    """At most about ``most`` passages from the texts of ``labelled`` (text, lang), evenly by language.
+
+    Equal texts count once. Texts shorter than a passage are joined with others in their language.
+    """
     labelled = labelled.where("lang is not null and text is not null").select(
-        F.col("text").cast("string"), F.col("lang").cast("string"))
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    wanted = {lang: 2 * most / per_document / len(sizes) / n for lang, n in sizes.items()}
+        F.col("text").cast("string"), F.col("lang").cast("string")).withColumn("key", F.xxhash64("text"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [len(letter_words(text)) for text in batch[0].to_pylist()]
+            held = [float(min(per_document, n // words or n / words)) for n in sizes]
+            yield pa.RecordBatch.from_arrays([batch[1], batch[2], pa.array(held, pa.float64())],
+                                             ["lang", "key", "held"])
+
+    held = {r["lang"]: r["held"] for r in
+            labelled.mapInArrow(measure, "lang string, key long, held double").where("held > 0")
+            .distinct().groupBy("lang").agg(F.sum("held").alias("held")).collect()}
+    if not held:
+        return []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, found = [], []
             for text, lang, place in zip(*(c.to_pylist() for c in batch.columns)):
                 line = letter_words(text)
-                for k in range(min(per_document, len(line) // words)):
-                    at = (place + k * len(line) // per_document) % (len(line) - words + 1)
+                for k in range(min(per_document, len(line) // words or 1)):
+                    at = (place + k * len(line) // per_document) % max(1, len(line) - words + 1)
                     langs.append(lang)
                     found.append(b" ".join(line[at:at + words]))
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()),
                                               pa.array(found, pa.binary())], ["lang", "words"])
 
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    share = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair])[F.col("lang")]
-    drawn = (labelled.where(place < share * (1 << 30)) if wanted else labelled)
+    place = F.pmod("key", F.lit(1 << 30))
+    share = F.create_map(*[F.lit(x) for lang, n in held.items()
+                           for x in (lang, most / len(held) / n)])[F.col("lang")]
+    drawn = labelled.where(place < share * (1 << 30)).dropDuplicates(["lang", "key"])
     rows = drawn.select("text", "lang", place).mapInArrow(cut, "lang string, words binary").collect()
     rows.sort(key=lambda r: (r["lang"], bytes(r["words"])))  # the same model from the same rows
-    return [(r["lang"], bytes(r["words"]).split()) for r in rows]
+    whole, short = [], defaultdict(list)
+    for row in rows:
+        line = bytes(row["words"]).split()
+        if len(line) == words:
+            whole.append((row["lang"], line))
+        else:
+            short[row["lang"]] += line
+    for lang, line in short.items():  # the last one is filled up from the first
+        whole += [(lang, [line[k % len(line)] for k in range(at, at + words)])
+                  for at in range(0, len(line), words)]
+    return whole
 
 
 _RUN = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("words", pa.int32())])

@@ -58,3 +58,22 @@ def test_only_unidentified_documents_go(spark):
     kept = language.keep_identified(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(80))
+
+
+def test_copies_short_texts_and_scripts_without_spaces(spark):
+    draw = random.Random(5)
+    # Made-up texts: one repeated very often, short ones, and random characters.
+    copied = made_up_text(draw, "aa", 200)
+    rows = [(copied, "aa")] * 500 + [(made_up_text(draw, "aa", 200), "aa") for _ in range(20)]
+    rows += [(made_up_text(draw, "bb", 3), "bb") for _ in range(300)]
+    rows += [("".join(draw.choices(chars, k=40)), lang) for lang, chars in
+             (("zz", "的一是不了人我在有他"), ("jj", "のにはをたがでてとし")) for _ in range(50)]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    found = language.passages(frame)
+    count = {lang: sum(lang == other for other, _ in found) for lang in ("aa", "bb", "zz", "jj")}
+    assert count == {"aa": 21 * 8, "bb": 57, "zz": 100, "jj": 100}
+    assert {len(words) for _, words in found} == {16}
+    new = spark.createDataFrame([(1, "他有在我人"), (2, "しとてでが"), (3, made_up_text(draw, "bb", 4))],
+                                "doc_id long, text string")
+    labels = {r["doc_id"]: r["lang"] for r in language.identify(new, language.fit(found)).collect()}
+    assert labels == {1: "zz", 2: "jj", 3: "bb"}
