@@ -10,6 +10,7 @@ whose fingerprints' bit counts differ by more than the radius are skipped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ladle.llm.common import keep, read, whole_runs, words_of
 from ladle.llm.components import components, stars
 from ladle.llm.tiles import PAIR, tile_pairs
+from ladle.session import run_folder
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -130,7 +132,17 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each component, its smallest doc_id stays."""
-    found = near_duplicates(docs)
-    kept = keep(found.where("doc_id = component_id").select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs`` without near copies: one row of each component stays.
+
+    It is one with the smallest doc_id; a row without doc_id stays only if no other row has one.
+    """
+    # Written out, so that every later read sees the same row numbers.
+    path = f"{run_folder(spark, 'near_duplicates')}/{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    order = F.struct(F.col("id").isNull(), "id", "_row")
+    kept = keep(found.select(F.col("doc_id").alias("_row"), "component_id")
+                .join(rows.select("_row", F.col("doc_id").alias("id")), "_row")
+                .groupBy("component_id").agg(F.min_by("_row", order).alias("_row")).select("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -71,6 +71,13 @@ def test_documents_with_nulls_copies_and_clashing_columns(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 5, 7]
 
 
+def test_one_row_of_each_component_stays(spark):
+    rows = [(None, "only here one two"), (None, "another text three four"), (7, "same row twice"),
+            (7, "same row twice"), (None, "same row twice"), (7, "same number but other words")]
+    kept = simhash.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({*rows} - {rows[4]}, key=str)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     draw = random.Random(1)
     ids = list(range(400))
