@@ -6,9 +6,9 @@ shorter. Equal edges are added up. A shorter phrase is a node, and its count is
 of the edges that begin with it, those that a piece's end cut short included. A phrase that nearly always goes
 on as one longer phrase is an unbranched stretch of a path, and only the longer phrase is kept.
 
-Most neighbouring words are too rare together to be part of any phrase. Pairs are therefore counted
-in hashed slots first, and edges end before a pair whose slot stays below the least count. A
-slot holds at least the pair's own count, so no phrase is lost, however full the slots are.
+Most neighbouring words are too rare together to be part of any phrase. Runs of two words, then of three, are
+therefore counted in hashed slots first, and edges end before a run whose slot stays below the least
+count. A slot holds at least the run's own count, so no phrase is lost, however full the slots are.
 """
 
 from __future__ import annotations
@@ -30,12 +30,12 @@ LEAST_COUNT = 30
 #: A phrase is dropped if a longer one around it has this share of its count.
 ABSORBED_PERCENT = 80
 TOP = 2000
-#: Slots for pairs of words: a power of two near the number of words, in these limits (as bits).
-#: One bit a slot is sent to every executor, 128 MB at most.
+#: Slots for runs of words: a power of two near the number of words, in these limits (as bits).
+#: One bit a slot is sent to every executor for each length, 128 MB at most.
 SLOT_BITS = (20, 30)
 
 #: Bytes of text that are counted together.
-_CHUNK = 24_000_000
+_CHUNK = 8_000_000
 _BITMAP = 32_768  # bits in each part of a bitmap that Spark builds
 _UPPER = bytes(range(65, 91))
 _FOLD = bytes.maketrans(_UPPER + b"\t.,;:!?\x0b\x0c\r", _UPPER.lower() + b" " + b"\n" * 9)
@@ -78,20 +78,46 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
     yield from numbers()
 
 
-def _slots(lang: str, hashes: np.ndarray, line: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each word with the one after it, and where there is one."""
-    seed = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+def _later(values: np.ndarray) -> np.ndarray:
+    """Each value's successor, and 0 for the last."""
+    return np.append(values[1:], values.dtype.type(0))
+
+
+def _slots(lang: str, hashes: np.ndarray, line: np.ndarray, words: int, bits: int) -> np.ndarray:
+    """The slot of the run of ``words`` words that begins at each place."""
     own = hashes[line]
-    mixed = (own[:-1] * np.uint64(0x9E3779B97F4A7C15) + own[1:] + seed) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (mixed >> np.uint64(64 - bits)).astype(np.int64), (line[:-1] > 0) & (line[1:] > 0)
+    run = own + np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+    for _ in range(words - 1):
+        own = _later(own)
+        run = run * np.uint64(0x9E3779B97F4A7C15) + own
+    return (run * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _runs(lang: str, hashes: np.ndarray, line: np.ndarray, words: int, bits: int,
+          frequent: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For 1, 2, ... ``words`` words: where a run of so many begins that may be frequent.
+
+    ``frequent`` has the bitmaps for runs of two words and more, as far as they are known.
+    """
+    there = line > 0
+    yield there
+    for k in range(2, words + 1):
+        there = there & _later(there)
+        if k - 2 < len(frequent):
+            slots = _slots(lang, hashes, line, k, bits)
+            there &= (frequent[k - 2][slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+        yield there
+
 
+def frequent_slots(texts: DataFrame, words: int, bits: int, least: int,
+                   frequent: list[np.ndarray]) -> np.ndarray:
+    """A bit for each slot: whether the runs of ``words`` words in it come to ``least`` or more."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-def frequent_slots(texts: DataFrame, bits: int, least: int) -> np.ndarray:
-    """A bit for each slot: whether the pairs of neighbouring words in it come to ``least`` or more."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, _, hashes, line in _chunks(batches):
-            slots, there = _slots(lang, hashes, line, bits)
-            found, n = np.unique(slots[there], return_counts=True)
+            *_, there = _runs(lang, hashes, line, words, bits, shared.value)
+            found, n = np.unique(_slots(lang, hashes, line, words, bits)[there], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n.astype(np.int64))], ["slot", "n"])
 
     place = F.col("slot") + 1  # Spark's bitmaps count from 1
@@ -113,21 +139,20 @@ def edges(texts: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) ->
     """
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(max(int(size // 6).bit_length(), SLOT_BITS[0]), SLOT_BITS[1])
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_slots(texts, bits, least))
+    frequent: list[np.ndarray] = []
+    for words in range(2, longest):
+        frequent.append(frequent_slots(texts, words, bits, least, frequent))
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, hashes, line in _chunks(batches):
-            slots, there = _slots(lang, hashes, line, bits)
-            goes_on = there & (shared.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-            # Columns of the words from each place on; 0 where the edge has ended.
-            goes_on = np.append(goes_on, [False] * longest)
-            alone = line[~goes_on[:len(line)]]
-            runs = np.flatnonzero(goes_on)
-            grams = [line[runs]]
-            open_ = np.ones(len(runs), bool)
-            for k in range(1, longest):
-                open_ &= goes_on[runs + k - 1]
-                grams.append(np.where(open_, line[np.minimum(runs + k, len(line) - 1)], 0))
+            one, two, *more = _runs(lang, hashes, line, longest, bits, shared.value)
+            # Columns of the words of each edge; 0 where it has ended.
+            begins, word = np.flatnonzero(two), _later(line)
+            grams = [line[begins], word[begins]]
+            for there in more:
+                word = _later(word)
+                grams.append(np.where(there[begins], word[begins], 0))
             # Equal rows get equal numbers, one column after the other.
             number = grams[0]
             for column in grams[1:]:
@@ -135,13 +160,12 @@ def edges(texts: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) ->
             _, first, n = np.unique(number, return_index=True, return_counts=True)
             names = [b" ".join([words[w] for w in row if w])
                      for row in zip(*[column[first].tolist() for column in grams])]
-            single = np.bincount(alone, minlength=len(words))
-            single[:2] = 0
-            there = np.flatnonzero(single)
+            alone = np.bincount(line[one & ~two], minlength=len(words))
+            there = np.flatnonzero(alone)
             names += [words[w] for w in there.tolist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(names), pa.string()), pa.array(names, pa.binary()).cast(pa.string()),
-                 pa.array(np.concatenate([n, single[there]]).astype(np.int64))], ["lang", "gram", "n"])
+                 pa.array(np.concatenate([n, alone[there]]).astype(np.int64))], ["lang", "gram", "n"])
 
     return (texts.mapInArrow(count, "lang string, gram string, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
@@ -174,13 +198,14 @@ def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                              F.col("text").cast("string").cast("binary").alias("text")).where("text is not null")
-    graph = keep(edges(texts, longest, least))
-    totals = graph.groupBy("lang").agg(F.sum("n").alias("n"))
-    # What flows out of a node: all edges that begin with its words.
+    # What flows out of a node: all edges that begin with its words. All begin with no words at all.
     size = F.size(F.split("gram", " "))
-    flow = keep(graph.select("lang", "n", F.explode(F.transform(
-        F.sequence(F.lit(1), size), lambda k: _end("gram", k))).alias("phrase"))
-        .groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least))
+    counts = keep(edges(texts, longest, least).select("lang", "n", F.explode(F.transform(
+        F.sequence(F.lit(0), size), lambda k: _end("gram", k))).alias("phrase"))
+        .groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+        .where((F.col("a") >= least) | (F.col("phrase") == "")))
+    totals = counts.where("phrase = ''").select("lang", F.col("a").alias("n"))
+    flow = counts.where("phrase != ''")
 
     words = F.size(F.split("phrase", " "))
     candidates = flow.where(words > 1)

@@ -43,7 +43,7 @@ def test_phrases_equal_plain_counts(spark, monkeypatch):
                                   "lang string, text string, rank int, phrase string")
     expected = plain(docs, 8, 40)
     assert len(expected) > 40
-    for slot_bits, chunk in (((20, 30), 24_000_000), ((4, 4), 500)):  # the second with all slots crowded
+    for slot_bits, chunk in (((20, 30), 8_000_000), ((4, 4), 500)):  # the second with all slots crowded
         monkeypatch.setattr(phrases, "SLOT_BITS", slot_bits)
         monkeypatch.setattr(phrases, "_CHUNK", chunk)
         assert sorted(map(tuple, phrases.collocations(frame, least=8, top=40).collect())) == expected
