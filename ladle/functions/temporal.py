@@ -19,8 +19,8 @@ def wall_micros(ts: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``; negative when ``end`` is earlier."""
-    return ((wall_micros(end) - wall_micros(start)) / 1_000_000).cast("long")
+    """Whole seconds from ``start`` to ``end``, both zoneless; negative when ``end`` is earlier."""
+    return (end - start).cast("interval second").cast("long")
 
 
 def week_start(day: Column, anchor: str | dt.date = "2021-01-01", days: int = 7,
@@ -64,7 +64,11 @@ def ntz_as_instant(ts: Column) -> Column:
     return F.timestamp_micros(wall_micros(ts))
 
 
+def from_wall_micros(micros: Column) -> Column:
+    """Inverse of ``wall_micros``."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
 def instant_as_ntz(ts: Column) -> Column:
     """Inverse of ``ntz_as_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts),
-                           F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return from_wall_micros(F.unix_micros(ts))

@@ -8,17 +8,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ladle.functions.numeric import half_up_mean, minute_field, truncated_percent
 from ladle.functions.predicates import NAMED_CANCELLATIONS, cancelled_by_name, delivered_by_name
-from ladle.functions.temporal import seconds_between, week_start
+from ladle.functions.temporal import from_wall_micros, seconds_between, wall_micros, week_start
 
 # First day of the first signup week, and the longest expected wait from
 # order to pickup, in seconds.
 ANCHOR = "2021-01-01"
 TWO_HOURS = 7200
 
+# Longest delivery, in minutes, that counts as under way until it ends.
+LONGEST_DELIVERY = 1440
+_HOUR = 3_600_000_000  # microseconds
+
 
 def weekly_signups(runners: DataFrame, anchor: str | dt.date = ANCHOR, days: int = 7,
                    floor: bool = False) -> DataFrame:
@@ -203,3 +207,36 @@ def order_fact(items: DataFrame, deliveries: DataFrame,
         "distance", "duration", "cancellation",
         cancelled_by_name(F.col("cancellation"), reasons).alias("cancelled"),
         seconds_between(F.col("order_time"), F.col("pickup_time")).alias("wait_seconds"))
+
+
+def peak_deliveries_per_hour(deliveries: DataFrame, longest: int = LONGEST_DELIVERY) -> DataFrame:
+    """Most deliveries under way at one moment, and the runners at work, in every clock hour.
+
+    A delivery is under way from its pickup until its duration has passed; those
+    longer than ``longest`` minutes are left out. ``deliveries`` should hold each raw delivery
+    row once (``distinct_deliveries``).
+
+    Each delivery is cut at the hours, so that every hour is swept by itself: whatever began
+    earlier enters at its first moment. Changes at one moment are added up before the sweep,
+    which leaves at most a few thousand moments an hour, however many deliveries there are.
+    """
+    pickup = wall_micros(F.col("pickup_time"))
+    hour = F.call_function("div", F.col("begins"), F.lit(_HOUR))
+    last_hour = F.call_function("div", F.col("ends") - 1, F.lit(_HOUR))
+    parts = (deliveries.filter(F.col("pickup_time").isNotNull() & (F.col("duration") > 0)
+                               & (F.col("duration") <= longest))
+             .select("runner_id", pickup.alias("begins"),
+                     (pickup + (F.col("duration") * 60_000_000).cast("long")).alias("ends"))
+             .withColumn("hour", F.explode(F.sequence(hour, last_hour))))
+    enters = F.struct(F.greatest(F.col("begins"), F.col("hour") * _HOUR).alias("at"), F.lit(1).alias("change"))
+    leaves = F.struct(F.col("ends").alias("at"), F.lit(-1).alias("change"))
+    changes = (parts.select("hour", F.inline(F.array(enters, leaves)))
+               .filter(F.col("at") < (F.col("hour") + 1) * _HOUR)
+               .groupBy("hour", "at").agg(F.sum("change").alias("change")))
+    so_far = (Window.partitionBy("hour").orderBy("at")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    peaks = (changes.select("hour", F.sum("change").over(so_far).alias("under_way"))
+             .groupBy("hour").agg(F.max("under_way").alias("peak_deliveries")))
+    runners = parts.groupBy("hour").agg(F.count_distinct("runner_id").alias("active_runners"))
+    return peaks.join(runners, "hour").select(
+        from_wall_micros(F.col("hour") * _HOUR).alias("hour_start"), "peak_deliveries", "active_runners")

@@ -12,18 +12,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import cleaning, delivery, loyalty, orders, quality
-from ladle.plans.quality_jobs import publish_sources, run_concurrently
+from ladle.plans.quality_jobs import publish_sources
 from ladle.session import run_folder
 from ladle.sources.publish import publish_table, stage
-from ladle.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES, SCHEMAS
+from ladle.sources.releases import open_release, run_concurrently
+from ladle.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES
 
 SUMMARY = "question int, answer string, path string, rows bigint"
 
 
-def _read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}")
-
-
 def _publish_answers(spark: SparkSession, root: str,
                      answers: list[tuple[int, str, Callable[[], DataFrame]]]) -> DataFrame:
     """Publish every answer; independent answers run as concurrent Spark jobs."""
@@ -40,7 +37,8 @@ def loyalty_case_study(spark: SparkSession, data_dir: str) -> DataFrame:
     points earned from them)."""
     root = run_folder(spark, "loyalty_case_study")
     publish_sources(spark, data_dir, f"{root}/tables", LOYALTY_TABLES)
-    purchases, menu, members = (_read_published(spark, f"{root}/tables", n) for n in LOYALTY_TABLES)
+    published = open_release(spark, f"{root}/tables")
+    purchases, menu, members = (published[name] for name in LOYALTY_TABLES)
     staged = stage(loyalty.member_item_counts(purchases, menu, members), "member_item_counts")
     week = stage(loyalty.first_week_sales(staged), "first_week_sales")
     return _publish_answers(spark, root, [
@@ -63,9 +61,9 @@ def delivery_case_study(spark: SparkSession, data_dir: str) -> DataFrame:
     answer the ten order questions and seven delivery questions."""
     root = run_folder(spark, "delivery_case_study")
     publish_sources(spark, data_dir, f"{root}/tables", DELIVERY_TABLES)
+    published = open_release(spark, f"{root}/tables")
     customer_orders, runner_orders, runners, pizza_names = (
-        _read_published(spark, f"{root}/tables", n)
-        for n in ("customer_orders", "runner_orders", "runners", "pizza_names"))
+        published[name] for name in ("customer_orders", "runner_orders", "runners", "pizza_names"))
     # The cleaned feeds are bucketed alike by order_id: the order-level
     # aggregations and item-delivery joins below then shuffle neither table.
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))

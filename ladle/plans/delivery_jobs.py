@@ -63,6 +63,11 @@ def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.runner_scorecard(runners, deliveries(spark, data_dir))
 
 
+def peak_deliveries_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most deliveries under way at one moment and runners at work, per clock hour."""
+    return ops.peak_deliveries_per_hour(unique_deliveries(spark, data_dir))
+
+
 def runner_weekly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Picked-up deliveries and kilometres per runner and week."""
     return ops.runner_weekly_deliveries(deliveries(spark, data_dir))

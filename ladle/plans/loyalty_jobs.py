@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladle.operators import approx, graph, incremental, loyalty as ops
+from ladle.operators import (activity, approx, baskets, forecasts, graph, incremental, loyalty as ops,
+                             programme)
 from ladle.plans.common import tables
 from ladle.session import run_folder
 from ladle.sources.publish import stage
@@ -196,3 +197,35 @@ def product_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_member_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases whose mistyped customer code hides a member, and what that member is owed."""
     return ops.recover_member_purchases(*_loyalty(spark, data_dir))
+
+
+def last_contact_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the customer's last programme contact before that day."""
+    return programme.last_contact_before_purchase(*tables(spark, data_dir, "purchases", "programme_contacts"))
+
+
+def time_to_join_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of customers not yet members by days since their first purchase."""
+    return programme.time_to_join_curve(*tables(spark, data_dir, "purchases", "members"))
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct customers of the last week, month and year for every day.
+
+    The day summaries stay in ``out_dir`` and answer any other range (``activity.active_customers``).
+    """
+    (purchases,) = tables(spark, data_dir, "purchases")
+    path = (out_dir or run_folder(spark, "active_customers")) + "/day_summaries"
+    activity.summarise_days(purchases, path)
+    return activity.rolling_active_customers(activity.day_summaries(spark, path))
+
+
+def takeaway_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more menu products that are often on one takeaway receipt."""
+    return baskets.frequent_product_sets(*tables(spark, data_dir, "takeaway_items", "menu"))
+
+
+def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend in the quarters from October 2022 and January 2023, from purchases before them."""
+    return forecasts.forecast_customer_spend(*tables(spark, data_dir, "purchases", "menu"),
+                                             ["2022-10-01", "2023-01-01"])

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladle.operators import orders as ops, toppings
+from ladle.operators import bursts, forecasts, orders as ops, toppings
 from ladle.plans.common import deliveries, items, tables
+from ladle.sources.publish import stage
 
 
 def items_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +131,22 @@ def pizza_modification_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and pizzas per final order status."""
     return ops.order_status_summary(items(spark, data_dir), deliveries(spark, data_dir))
+
+
+def kitchen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pizzas to make for every order, with their final toppings and how many of each."""
+    return toppings.kitchen_tickets(items(spark, data_dir), *tables(
+        spark, data_dir, "pizza_names", "pizza_recipes", "pizza_toppings"))
+
+
+def order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders that followed one another within the hour."""
+    return bursts.order_bursts(bursts.orders_by_hour(items(spark, data_dir)))
+
+
+def topping_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uses of every topping on each day of December 2022 and January 2023, from the days before each month."""
+    recipes, pizza_toppings = tables(spark, data_dir, "pizza_recipes", "pizza_toppings")
+    daily = stage(toppings.daily_topping_uses(items(spark, data_dir), deliveries(spark, data_dir),
+                                              recipes, pizza_toppings))
+    return forecasts.forecast_topping_demand(daily, pizza_toppings, ["2022-12-01", "2023-01-01"])

@@ -2,53 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ladle.operators import cleaning, quality
 from ladle.plans.common import items, tables
 from ladle.session import run_folder
 from ladle.sources.publish import publish_table
+from ladle.sources.releases import publish_release, run_concurrently
 from ladle.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES
 from ladle.sources.tables import read_table
 
 LOAD_SUMMARY = "table_name string, rows_read bigint, rows_written bigint"
 
-T = TypeVar("T")
-R = TypeVar("R")
-
 
 def publish_sources(spark: SparkSession, source_dir: str, target_dir: str,
                     names: tuple[str, ...], namespace: str | None = None) -> DataFrame:
-    """Read each named table with its declared schema and publish it to
-    ``target_dir/<name>``, replacing any earlier version.
+    """Read each named table with its declared schema and publish them together in ``target_dir``.
 
     Every table is checked against its declared schema before anything is
-    written, so a missing or mistyped column fails the job with nothing
-    written for that table. With a ``namespace``, later sessions find the
-    tables as ``namespace.name``. Returns rows read and rows written (the published
-    table read back) per table.
+    written, so a missing or mistyped column fails the job with nothing written. A rerun replaces the
+    tables when all new ones are complete (``open_release`` reads them). With a ``namespace``, later
+    queries find them as ``namespace.name``. Returns rows read and rows written (the published table read back)
+    per table.
     """
     typed = {name: read_table(spark, source_dir, name) for name in names}
-
-    def publish(name: str) -> tuple[str, int, int]:
-        published = publish_table(typed[name], f"{target_dir.rstrip('/')}/{name}",
-                                  table=f"{namespace}.{name}" if namespace else None)
-        return name, typed[name].count(), published.count()
-    return spark.createDataFrame(run_concurrently(publish, list(names)), LOAD_SUMMARY)
-
-
-def run_concurrently(fn: Callable[[T], R], items: list[T], workers: int = 4) -> list[R]:
-    """Apply ``fn`` to independent items from a few threads, keeping their order.
-
-    Each call submits its own Spark jobs; small jobs that leave most of the
-    cluster idle then overlap instead of queueing one after another.
-    """
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(fn, items))
+    prefix = f"{namespace}." if namespace else ""
+    published = publish_release(spark, {prefix + name: df for name, df in typed.items()}, target_dir)
+    return spark.createDataFrame(run_concurrently(
+        lambda name: (name, typed[name].count(), published[prefix + name].count()), list(names)), LOAD_SUMMARY)
 
 
 def load_loyalty_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,

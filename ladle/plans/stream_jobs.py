@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladle.operators.bursts import order_bursts
 from ladle.plans.common import tables
 from ladle.session import run_folder
 from ladle.sources.schemas import CLEAN_DELIVERIES, RUNNER_ORDERS, SCHEMAS
@@ -85,3 +86,15 @@ def stream_hourly_order_windows(spark: SparkSession, data_dir: str,
     return jobs.run_hourly_windows(items, read_table(spark, data_dir, "customer_orders"), out_dir)
 
 
+def stream_order_pickups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each order's wait for its pickup, matched as both feeds stream in."""
+    out_dir = out_dir or run_folder(spark, "stream_order_pickups")
+    feeds = [source_stream(spark, data_dir, name) for name in ("customer_orders", "runner_orders")]
+    path = jobs.run_order_pickups(*feeds, out_dir)
+    return spark.read.schema(jobs.order_pickups(*feeds).schema).parquet(path)
+
+
+def stream_order_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customers' orders that followed one another within the hour, kept current as orders stream in."""
+    out_dir = out_dir or run_folder(spark, "stream_order_bursts")
+    return order_bursts(jobs.run_orders_by_hour(source_stream(spark, data_dir, "customer_orders"), out_dir))

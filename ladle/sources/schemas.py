@@ -1,4 +1,4 @@
-"""Declared schemas of the ten source tables.
+"""Declared schemas of the source tables.
 
 Keys are never enforced by the feeds, so every column is nullable. Runner
 fields stay raw text here; ``ladle.operators.cleaning`` types them.
@@ -29,6 +29,13 @@ PROGRAMME_CONTACTS = T.StructType([
     T.StructField("channel", T.StringType()),
 ])
 
+TAKEAWAY_ITEMS = T.StructType([
+    T.StructField("receipt_id", T.LongType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("product_id", T.IntegerType()),
+])
+
 CUSTOMER_ORDERS = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("customer_id", T.LongType()),
@@ -82,6 +89,7 @@ SCHEMAS = {
     "menu": MENU,
     "members": MEMBERS,
     "programme_contacts": PROGRAMME_CONTACTS,
+    "takeaway_items": TAKEAWAY_ITEMS,
     "customer_orders": CUSTOMER_ORDERS,
     "runner_orders": RUNNER_ORDERS,
     "runners": RUNNERS,

@@ -79,7 +79,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the nine source tables from ``data_dir`` in its declared schema."""
+    """Read one of the source tables from ``data_dir`` in its declared schema."""
     return load_typed(spark, table_path(data_dir, name), SCHEMAS[name])
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ladle.functions.cleaning import timestamp_from_text
 from ladle.functions.numeric import truncated_percent
-from ladle.functions.temporal import instant_as_ntz, ntz_as_instant
+from ladle.functions.temporal import instant_as_ntz, ntz_as_instant, seconds_between
 from ladle.operators.cleaning import clean_deliveries, delivery_quarantine
+from ladle.operators.bursts import orders_by_hour
 from ladle.operators.loyalty import SUSHI_BONUS, POINTS_PER_UNIT, product_multiplier
 from ladle.streaming.io import (MERGE_EVERY, append_changelog, append_files, read_latest, run,
                                 state_on_disk)
@@ -82,6 +83,20 @@ def hourly_windows(items: DataFrame, lateness: str = "2 hours") -> DataFrame:
                            F.col("pizza_count").cast("long"), F.col("orders").cast("long"))
 
 
+def order_pickups(items: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Every order with every pickup of it, as soon as both have arrived.
+
+    Both sides stay in state for good, since a partner may come at any time; repeats are dropped before
+    they reach it. No watermark is kept, so a wrong time in one row cannot end the wait of another.
+    """
+    orders = items.filter(F.col("order_time").isNotNull()).select("order_id", "order_time").dropDuplicates()
+    pickups = (clean_deliveries(runner_orders).filter(F.col("pickup_time").isNotNull())
+               .select("order_id", "runner_id", "pickup_time").dropDuplicates())
+    return orders.join(pickups, "order_id").select(
+        "order_id", "order_time", "runner_id", "pickup_time",
+        seconds_between(F.col("order_time"), F.col("pickup_time")).alias("wait_seconds"))
+
+
 # ------------------------------------------------------------------- runners
 
 def run_clean_deliveries(runner_orders: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -102,6 +117,25 @@ def run_distinct_rows(runner_orders: DataFrame, out_dir: str) -> str:
     return path
 
 
+def run_order_pickups(items: DataFrame, runner_orders: DataFrame, out_dir: str) -> str:
+    """Append each match of an order and a pickup once to ``out_dir``; returns the table path."""
+    path = f"{out_dir}/order_pickups"
+    with state_on_disk(items.sparkSession):
+        query = append_files(order_pickups(items, runner_orders), path, f"{out_dir}/_checkpoints/pickups")
+    run(query)
+    return path
+
+
+def run_orders_by_hour(items: DataFrame, out_dir: str, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Keep each customer's orders by clock hour current in ``out_dir``; returns their latest state.
+
+    ``order_bursts`` of it are the bursts so far. A late row changes its own hour only, and the bursts that it
+    extends or joins follow from that.
+    """
+    with state_on_disk(items.sparkSession):
+        return run_keyed(orders_by_hour(items), out_dir, ["customer_id", "hour", "order_id"], merge_every)
+
+
 def start_keyed(aggregate: DataFrame, out_dir: str, keys: list[str],
                 processing_time: str | None = "1 minute", merge_every: int = MERGE_EVERY):
     """Start a keyed streaming aggregate writing its changelog below ``out_dir``.

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from ladle.session import build_session
 
-SOURCE_TABLES = ("purchases", "menu", "members", "customer_orders", "runner_orders", "runners",
+SOURCE_TABLES = ("purchases", "menu", "members", "programme_contacts", "takeaway_items", "customer_orders", "runner_orders", "runners",
                  "pizza_names", "pizza_recipes", "pizza_toppings")
 
 

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_views
 
 JOB_MODULES = ("ladle.plans.loyalty_jobs", "ladle.plans.order_jobs", "ladle.plans.delivery_jobs",
-               "ladle.plans.quality_jobs")
+               "ladle.plans.quality_jobs", "ladle.plans.stream_jobs")
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
 
 

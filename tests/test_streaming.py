@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ladle.operators import delivery, loyalty, quality
+from ladle.operators.bursts import order_bursts
 from ladle.operators.cleaning import clean_deliveries, delivery_quarantine
 from ladle.operators.orders import volume_by_hour
 from ladle.sources.schemas import CUSTOMER_ORDERS, PURCHASES, RUNNER_ORDERS
@@ -164,3 +165,36 @@ def test_continuous_aggregate_can_be_read_while_running(spark):
                          rows(volume_by_hour(orders)))
     finally:
         query.stop()
+
+
+def test_order_pickups_match_in_any_order_of_arrival(spark):
+    """Half of either feed arrives first; some pickups come before their orders, and some rows twice."""
+    items, runs = tables(spark, data_dir("odd"), "customer_orders", "runner_orders")
+    folders = {name: tempfile.mkdtemp(prefix="ladle-src-") for name in ("items", "runs", "out")}
+    writers = [split_into(folders["items"], items, 2), split_into(folders["runs"], runs.union(runs.limit(40)), 2)]
+    for nth in ((0, 1), (1, 0)):
+        for own, part in zip(writers, nth):
+            own[part]()
+        path = jobs.run_order_pickups(read_stream(spark, folders["items"] + "/*", CUSTOMER_ORDERS),
+                                      read_stream(spark, folders["runs"] + "/*", RUNNER_ORDERS), folders["out"])
+    expected = (items.where("order_time IS NOT NULL").select("order_id", "order_time").distinct()
+                .join(clean_deliveries(runs).where("pickup_time IS NOT NULL")
+                      .select("order_id", "runner_id", "pickup_time").distinct(), "order_id"))
+    found = spark.read.parquet(path)
+    assert_same_rows(rows(found.select(*expected.columns)), rows(expected))
+
+
+def test_late_orders_extend_and_join_bursts(spark):
+    minutes = {1: [0, 50, 105, 300], 2: [0, 60, 119]}
+    orders = [(c * 100 + m, c, m) for c, own in minutes.items() for m in own]
+    frame = spark.createDataFrame(orders, "order_id long, customer_id long, m int").selectExpr(
+        "order_id", "customer_id", "1 AS pizza_id", "'' AS exclusions", "'' AS extras",
+        "timestampadd(MINUTE, m, TIMESTAMP_NTZ'2022-03-27 01:30:00') AS order_time")
+    source, out = tempfile.mkdtemp(prefix="ladle-src-"), tempfile.mkdtemp(prefix="ladle-out-")
+    found = []
+    for condition in ("order_id != 150", "order_id = 150"):
+        frame.where(condition).write.parquet(f"{source}/{len(found)}")
+        latest = jobs.run_orders_by_hour(read_stream(spark, source + "/*", CUSTOMER_ORDERS), out)
+        found.append(sorted((r["customer_id"], r["orders"]) for r in order_bursts(latest).collect()))
+    # The order at 50 minutes joins those at 0 and at 105; an hour apart is too far.
+    assert found == [[(1, 1), (1, 1), (1, 1), (2, 1), (2, 2)], [(1, 1), (1, 3), (2, 1), (2, 2)]]
