@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +11,7 @@ import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from ladle.session import ensure_checkpoint_dir
+from ladle.session import ensure_checkpoint_dir, run_folder
 from ladle.sources.tables import table_path
 
 
@@ -25,6 +26,13 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Like ``keep``, compressed: for tables about as large as the corpus."""
+    path = f"{run_folder(df.sparkSession, job)}/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame, *columns: str) -> DataFrame:
     """Deal rows out by ``columns`` to all tasks, however small they are: each means much work."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

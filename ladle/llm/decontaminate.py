@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ladle.llm.common import keep, read
+from ladle.llm.common import read
 
 #: Words of the shortest match that counts.
 MATCH_WORDS = 5
@@ -66,7 +66,8 @@ def tiles(starts: list[tuple[int, int]], size: int) -> list[tuple[int, int, int]
     heap = [(-length, t, i) for length, t, i in runs]
     heapq.heapify(heap)
     in_text, in_item, found = set(), set(), []
-    while heap:
+    whole = max((i + length for length, _, i in runs), default=0)
+    while heap and whole - len(in_item) >= size:  # else no match can be left in the item
         length, t, i = heapq.heappop(heap)
         free = [t + k not in in_text and i + k not in in_item for k in range(-length)]
         if all(free):
@@ -124,6 +125,14 @@ class _Block:
         for item, starts in shared.items():
             yield item, tiles(starts, self.size)
 
+    def found(self, text: str | None, coverage: float) -> Iterator[tuple[int, float, list]]:
+        """(item_id, coverage, tiles) of every item of which at least ``coverage`` is in ``text``."""
+        for item, marked in self.matches(text):
+            item_id, length = self.items[item]
+            share = sum(m[0] for m in marked) / length
+            if share >= coverage:
+                yield item_id, share, marked
+
 
 def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int, list[bytes]]]]:
     items, words = [], 0
@@ -163,13 +172,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: floa
             for batch in batches:
                 rows = []
                 for doc_id, text in zip(batch[0], batch[1]):
-                    for item, marked in block.matches(text.as_py()):
-                        item_id, length = block.items[item]
-                        share = sum(m[0] for m in marked) / length
-                        if share >= coverage:
-                            rows.append({"doc_id": doc_id.as_py(), "item_id": item_id,
-                                         "coverage": share, "longest": marked[0][0],
-                                         "tiles": [dict(zip(_TILE, m)) for m in marked]})
+                    for item_id, share, marked in block.found(text.as_py(), coverage):
+                        rows.append({"doc_id": doc_id.as_py(), "item_id": item_id,
+                                     "coverage": share, "longest": marked[0][0],
+                                     "tiles": [dict(zip(_TILE, m)) for m in marked]})
                 yield pa.RecordBatch.from_pylist(rows, _FOUND)
 
         part = texts.mapInArrow(scan, from_arrow_schema(_FOUND))
@@ -184,7 +190,15 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows of ``docs`` that hold no item of the benchmark."""
-    found = keep(benchmark_matches(docs, read(spark, data_dir, "benchmark"))
-                 .select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that hold no item of the benchmark, each judged by its own text."""
+    for items in _blocks(read(spark, data_dir, "benchmark"), BLOCK_WORDS):
+        shared = spark.sparkContext.broadcast(items)
+
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            block = _Block(shared.value, MATCH_WORDS)
+            for batch in batches:
+                yield batch.filter(pa.array([not any(block.found(text.as_py(), COVERAGE)) for text in batch["text"]],
+                                            pa.bool_()))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs

@@ -10,7 +10,7 @@ every word's probabilities, and their mean the text's.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ladle.llm.common import keep, read
+from ladle.llm.common import read
 
 #: Labelled passages the model is fitted on, at most, over all languages, and their words.
 PASSAGES = 40_000
@@ -31,7 +31,6 @@ PASSAGES_PER_DOCUMENT = 8
 UNDETERMINED = "und"
 
 _FEATURES = 1 << 18
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters separate words.
 _WORD_BYTES = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -40,6 +39,11 @@ _UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u
                        "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numerals of all kinds are none."""
+    return any(map(str.isalpha, text))
+
+
 def letter_words(text: str) -> list[bytes]:
     """The words of ``text`` in lower case; in scripts without spaces, each character is one."""
     if not text.isascii():
@@ -233,6 +237,55 @@ def passages(labelled: DataFrame, most: int = PASSAGES, words: int = PASSAGE_WOR
 _RUN = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("words", pa.int32())])
 
 
+def _labels(batches: Iterator[pa.RecordBatch], model: Model, chunk_chars: int = 4_000_000,
+            remembered: int = 300_000) -> Iterator[pa.RecordBatch]:
+    """(doc_id, lang, score, runs) for all rows of ``batches`` (an id and a text), in their order.
+
+    Up to ``remembered`` words keep their scores between texts.
+    """
+    languages, weights, transitions = model.languages, model.weights, model.transitions
+    names = pa.array([*languages, UNDETERMINED])
+    index = defaultdict(count().__next__)
+    scores = np.zeros((0, len(languages)), np.float32)
+    for ids, texts in _chunks(batches, chunk_chars):
+        if len(index) > remembered:
+            index, scores = defaultdict(count().__next__), scores[:0]
+        words, sizes = [], np.zeros(len(texts), np.int64)
+        for k, text in enumerate(texts):
+            if text and languages and has_letter(text):
+                line = letter_words(text)
+                sizes[k] = len(line)
+                words.append(np.fromiter(map(index.__getitem__, line), np.int64, len(line)))
+        if len(index) > len(scores):
+            features, begins = word_features(list(index)[len(scores):])
+            scores = np.concatenate([scores, np.add.reduceat(weights[features], begins)])
+        best = np.full(len(texts), len(languages))
+        means, runs_of = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        first, lengths, labels = (np.zeros(0, np.int64),) * 3
+        told = np.flatnonzero(sizes)
+        if len(told):
+            chances = posteriors(scores[np.concatenate(words)], sizes[told], transitions)
+            ends = np.cumsum(sizes[told])
+            begins = ends - sizes[told]
+            share = np.add.reduceat(chances, begins, dtype=np.float64) / sizes[told, None]
+            best[told], means[told] = share.argmax(axis=1), share.max(axis=1)
+            word_label = chances.argmax(axis=1)
+            new = np.append(True, word_label[1:] != word_label[:-1])
+            new[begins] = True
+            starts = np.flatnonzero(new)
+            text_of = np.searchsorted(ends, starts, side="right")
+            first, labels = starts - begins[text_of], word_label[starts]
+            lengths = np.diff(np.append(starts, ends[-1]))
+            runs_of[told] = np.bincount(text_of, minlength=len(told))
+        runs = pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(runs_of)), pa.int32()),
+            pa.StructArray.from_arrays([names.take(pa.array(labels)), pa.array(first, pa.int32()),
+                                        pa.array(lengths, pa.int32())], fields=list(_RUN)))
+        yield pa.RecordBatch.from_arrays(
+            [ids, names.take(pa.array(best)), pa.array(np.minimum(means, 1.0)), runs],
+            ["doc_id", "lang", "score", "runs"])
+
+
 def identify(documents: DataFrame, model: Model, chunk_chars: int = 4_000_000,
              remembered: int = 300_000) -> DataFrame:
     """(doc_id, lang, score, runs) for every row of ``documents``.
@@ -243,55 +296,11 @@ def identify(documents: DataFrame, model: Model, chunk_chars: int = 4_000_000,
     is every text if the model knows no language. Columns other than doc_id and
     text are ignored. Up to ``remembered`` words keep their scores between texts.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (model.languages, model.weights, model.transitions))
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, weights, transitions = shared.value
-        names = pa.array([*languages, UNDETERMINED])
-        index = defaultdict(count().__next__)
-        scores = np.zeros((0, len(languages)), np.float32)
-        for ids, texts in _chunks(batches, chunk_chars):
-            if len(index) > remembered:
-                index, scores = defaultdict(count().__next__), scores[:0]
-            words, sizes = [], np.zeros(len(texts), np.int64)
-            for k, text in enumerate(texts):
-                if text and languages and _LETTER.search(text):
-                    line = letter_words(text)
-                    sizes[k] = len(line)
-                    words.append(np.fromiter(map(index.__getitem__, line), np.int64, len(line)))
-            if len(index) > len(scores):
-                features, begins = word_features(list(index)[len(scores):])
-                scores = np.concatenate([scores, np.add.reduceat(weights[features], begins)])
-            best = np.full(len(texts), len(languages))
-            means, runs_of = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-            first, lengths, labels = (np.zeros(0, np.int64),) * 3
-            told = np.flatnonzero(sizes)
-            if len(told):
-                chances = posteriors(scores[np.concatenate(words)], sizes[told], transitions)
-                ends = np.cumsum(sizes[told])
-                begins = ends - sizes[told]
-                share = np.add.reduceat(chances, begins, dtype=np.float64) / sizes[told, None]
-                best[told], means[told] = share.argmax(axis=1), share.max(axis=1)
-                word_label = chances.argmax(axis=1)
-                new = np.append(True, word_label[1:] != word_label[:-1])
-                new[begins] = True
-                starts = np.flatnonzero(new)
-                text_of = np.searchsorted(ends, starts, side="right")
-                first, labels = starts - begins[text_of], word_label[starts]
-                lengths = np.diff(np.append(starts, ends[-1]))
-                runs_of[told] = np.bincount(text_of, minlength=len(told))
-            runs = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(runs_of)), pa.int32()),
-                pa.StructArray.from_arrays([names.take(pa.array(labels)), pa.array(first, pa.int32()),
-                                            pa.array(lengths, pa.int32())], fields=list(_RUN)))
-            yield pa.RecordBatch.from_arrays(
-                [ids, names.take(pa.array(best)), pa.array(np.minimum(means, 1.0)), runs],
-                ["doc_id", "lang", "score", "runs"])
-
+    shared = documents.sparkSession.sparkContext.broadcast(model)
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        label, "doc_id long, lang string, score double, "
-               "runs array<struct<lang:string,first_word:int,words:int>>")
+        lambda batches: _labels(batches, shared.value, chunk_chars, remembered),
+        "doc_id long, lang string, score double, "
+        "runs array<struct<lang:string,first_word:int,words:int>>")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[pa.Array, list[str]]]:
@@ -323,8 +332,31 @@ def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str,
                     least_score: float = 0.4) -> DataFrame:
-    """The rows of ``docs`` whose text is mostly in one of the languages their labels name."""
-    found = identify(docs, fit(passages(docs)))
-    rejected = keep(found.where((F.col("lang") == UNDETERMINED) | (F.col("score") < least_score))
-                    .select("doc_id").distinct())
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose text is mostly in one of the languages their labels name.
+
+    Every row is judged by its own text, whatever its doc_id. Without any labelled text there is
+    nothing to tell languages by, and all rows stay.
+    """
+    model = fit(passages(docs))
+    if not model.languages:
+        return docs
+    shared = spark.sparkContext.broadcast(model)
+
+    def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: deque[pa.RecordBatch] = deque()
+
+        def texts() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    waiting.append(batch)
+                    yield pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows), batch["text"]], ["doc_id", "text"])
+
+        kept: list[bool] = []
+        for found in _labels(texts(), shared.value):
+            kept += [lang != UNDETERMINED and score >= least_score
+                     for lang, score in zip(found["lang"].to_pylist(), found["score"].to_pylist())]
+            if len(kept) == waiting[0].num_rows:  # labels never reach across batches
+                yield waiting.popleft().filter(pa.array(kept))
+                kept = []
+
+    return docs.mapInArrow(identified, docs.schema)

@@ -18,8 +18,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ladle.llm.common import keep, read
-from ladle.llm.tokens import default_vocabulary, encoder, load_ranks, slices
+from ladle.llm.common import read, stored
+from ladle.llm.tokens import default_vocabulary, encoder, load_ranks, load_special, slices
 
 SEQUENCE_TOKENS = 2048
 #: Token that ends every document.
@@ -111,13 +111,14 @@ def plan(counts: dict[int, int], capacity: int) -> list[Layout]:
 def pieces(documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """(doc_id, piece, start, length, ids) of every whole text; ``ids`` are 4-byte little-endian.
 
-    A null text counts as empty: its only token is the end. Of a document that
+    Names of special tokens in a text become those tokens, as in the tokenizers library. A null
+    text counts as empty: its only token is the end. Of a document that
     must be cut, the first piece is the one that may be shorter.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(load_ranks(vocabulary))
+    shared = documents.sparkSession.sparkContext.broadcast((load_ranks(vocabulary), load_special(vocabulary)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value)
+        encode = encoder(*shared.value)
         for batch in slices(batches, 1000):
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -142,7 +143,7 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_TOKENS,
     ``items`` has a column ``length`` from 1 to ``capacity`` and any others,
     which stay as they are (their names must differ from the two new ones).
     """
-    items = keep(items)
+    items = stored(items, "packing")
     counts = {r["length"]: r["count"] for r in items.groupBy("length").count().collect()}
     if any(n is None or not 0 < n <= capacity for n in counts):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
@@ -175,7 +176,9 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_TOKENS,
                .rowsBetween(Window.unboundedPreceding, -1))
     starts = sizes.select("length", "group", F.coalesce(F.sum("count").over(earlier), F.lit(0))
                           .alias("begin"))
-    within = Window.partitionBy("length", "group").orderBy("length")
+    # A full order, so that a part that is computed again gets the same places.
+    within = Window.partitionBy("length", "group").orderBy(
+        *[F.col(f"item.`{c}`") for c, kind in items.dtypes if "map" not in kind])
     ranked = (dealt.withColumn("rank", F.row_number().over(within)).join(starts, ["length", "group"])
               .select("item", "length", (F.col("begin") + F.col("rank") - 1).alias("rank")))
 
@@ -190,11 +193,14 @@ def pack(items: DataFrame, capacity: int = SEQUENCE_TOKENS,
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of every document and its place in a sequence of at most 2048 tokens."""
-    return pack_documents(spark, read(spark, data_dir, "documents"), data_dir)
+    """Every piece of every document, a checksum of its ids, and its place in a sequence of at most 2048 tokens."""
+    cut = pieces(read(spark, data_dir, "documents"), default_vocabulary())
+    return pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of ``docs`` with a checksum of their ids, packed into sequences."""
-    cut = pieces(docs, default_vocabulary())
-    return pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """The pieces of ``docs`` with their token ids, packed into sequences.
+
+    A sequence is the ids of its pieces one after another, by ``offset``.
+    """
+    return pack(pieces(docs, default_vocabulary()))

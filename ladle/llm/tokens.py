@@ -32,13 +32,22 @@ def load_ranks(path: str) -> dict[bytes, int]:
             for token, number in content["model"]["vocab"].items() if token not in special}
 
 
-def encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids; names of special tokens in it are ordinary text."""
+def load_special(path: str) -> dict[str, int]:
+    """Names and ids of the special tokens of a ``tokenizer.json``."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def encoder(ranks: dict[bytes, int], special: dict[str, int] | None = None) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids.
+
+    The names of the tokens in ``special`` become their ids; all others are ordinary text.
+    """
     encoding = tiktoken.Encoding("byte_level", pat_str=PARTS, mergeable_ranks=ranks,
-                                 special_tokens={})
+                                 special_tokens=special or {})
 
     def ids(text: str) -> np.ndarray:
-        return np.array(encoding.encode_ordinary(text), "<u4")
+        return np.array(encoding.encode(text, allowed_special="all", disallowed_special=()), "<u4")
 
     return ids
 

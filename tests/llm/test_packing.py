@@ -1,6 +1,6 @@
 """Packing: layouts hold every piece once, and are as few as an exhaustive search finds."""
 
-import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -50,10 +50,11 @@ def test_ids_equal_the_tokenizers_library():
     texts = ["", "Hello world, it's  12 o'clock\n\n\tÉté 中文 🙂 ", "<|endoftext|> x", "a" * 5000]
     path = tokens.default_vocabulary()
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    encode = tokens.encoder(tokens.load_ranks(path))
-    for text in texts:
-        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    for as_text, special in ((False, tokens.load_special(path)), (True, None)):
+        library.encode_special_tokens = as_text
+        encode = tokens.encoder(tokens.load_ranks(path), special)
+        for text in texts:
+            assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_lie_gapless_and_hold_whole_texts(spark):
@@ -76,4 +77,13 @@ def test_pieces_lie_gapless_and_hold_whole_texts(spark):
         assert i == 4 or [p[1] for p in parts] == np.cumsum([0, *[p[2] for p in parts]])[:-1].tolist()
         assert all(p[2] == 64 for p in parts[1:] if i != 4)
     assert packing.pack(packing.pieces(docs.limit(0), tokens.default_vocabulary())).count() == 0
-    assert os.path.exists(tokens.default_vocabulary())
+
+
+def test_places_do_not_depend_on_the_order_of_rows(spark):
+    rows = [(i, i % 5 + 1) for i in range(400)]
+    places = []
+    for seed in (1, 2):
+        random.Random(seed).shuffle(rows)
+        items = spark.createDataFrame(rows, "id long, length long").repartition(seed + 2)
+        places.append(sorted(map(tuple, packing.pack(items, 12, ranked_rows=30).collect())))
+    assert places[0] == places[1]
