@@ -13,7 +13,7 @@ every block is compared with all documents where they lie.
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +27,8 @@ from ladle.llm.common import read
 MATCH_WORDS = 5
 #: Share of an item's words that matches must cover.
 COVERAGE = 0.8
+#: Pairs of places in a text and one item that are listed one by one. Repetitive texts have more.
+LISTED_PAIRS = 50_000
 #: Benchmark words held in memory at a time.
 BLOCK_WORDS = 500_000
 
@@ -86,6 +88,26 @@ def tiles(starts: list[tuple[int, int]], size: int) -> list[tuple[int, int, int]
     return found
 
 
+def repetitive_tiles(text: np.ndarray, item: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """The same as ``tiles`` from all words of a text and an item, without listing the places where they agree.
+
+    Each tile costs one pass over the text for each word of the item, however often either repeats itself.
+    """
+    text, item, found = text.astype(np.int64), item.astype(np.int64), []
+    while True:
+        best, run = (1 - size, 0, 0), np.zeros(len(text) + 1, np.int32)
+        for place, word in enumerate(item):
+            run[1:] = np.where(text == word, run[:-1] + 1, 0)  # words that agree up to here
+            end = int(run.argmax())
+            length = int(run[end])
+            best = min(best, (-length, end - length, place + 1 - length))
+        length, text_at, item_at = -best[0], *best[1:]
+        if length < size:
+            return found
+        found.append((length, text_at, item_at))
+        text[text_at:text_at + length], item[item_at:item_at + length] = -1, -2  # never equal again
+
+
 class _Block:
     """Some benchmark items, indexed by their seeds."""
 
@@ -115,11 +137,18 @@ class _Block:
             return
         rolled = seed_hashes(ids, self.size)[places]
         at = np.minimum(np.searchsorted(self.known, rolled), len(self.known) - 1)
+        hit = self.known[at] == rolled
+        pairs: Counter = Counter()
+        for seed, uses in zip(*(x.tolist() for x in np.unique(rolled[hit], return_counts=True))):
+            for item, _ in self.seeds[seed]:
+                pairs[item] += uses
+        repetitive = {item for item, n in pairs.items() if n > LISTED_PAIRS}
+        for item in repetitive:
+            yield item, repetitive_tiles(ids, self.ids[item], self.size)
         shared: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for place, seed in zip(places[hit := self.known[at] == rolled].tolist(),
-                               rolled[hit].tolist()):
+        for place, seed in zip(places[hit].tolist(), rolled[hit].tolist()):
             for item, item_at in self.seeds[seed]:
-                if (ids[place:place + self.size]
+                if item not in repetitive and (ids[place:place + self.size]
                         == self.ids[item][item_at:item_at + self.size]).all():
                     shared[item].append((place, item_at))
         for item, starts in shared.items():

@@ -1,5 +1,8 @@
 """Greedy string tiling against a version that searches every pair of places."""
 
+import time
+
+import numpy as np
 from hypothesis import given, settings, strategies as st
 
 from ladle.llm import decontaminate as d
@@ -31,6 +34,18 @@ def test_tiles_are_the_longest_free_matches(text, item):
     block = d._Block([(1, words)], 3)
     found = dict(block.matches(" ".join(text))).get(0, [])
     assert found == plain_tiles([t.encode() for t in text], words, 3)
+    if found:
+        numbers = [np.array([ord(c) for c in line], np.uint64) for line in (text, item)]
+        assert d.repetitive_tiles(*numbers, 3) == found
+
+
+def test_a_very_long_repetitive_text_takes_seconds():
+    block = d._Block([(1, [b"0"] * 400), (2, [b"0", b"1"] * 200)], 5)
+    began = time.monotonic()
+    found = dict(block.matches("0 " * 200_000))
+    assert found == {0: [(400, 0, 0)]}
+    assert dict(block.matches("0 1 " * 100_000))[1] == [(400, 0, 0)]
+    assert time.monotonic() - began < 30
 
 
 def test_reordered_passages_are_found_and_odd_rows_are_not(spark):
