@@ -108,8 +108,9 @@ def plan(counts: dict[int, int], capacity: int) -> list[Layout]:
     return dominating_sets(left, capacity) + best_fit(left, capacity)
 
 
-def pieces(documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """(doc_id, piece, start, length, ids) of every whole text; ``ids`` are 4-byte little-endian.
+def pieces(documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS,
+           id_bytes: int = 4) -> DataFrame:
+    """(doc_id, piece, start, length, ids) of every whole text; ``ids`` are little-endian numbers of ``id_bytes``.
 
     Names of special tokens in a text become those tokens, as in the tokenizers library. A null
     text counts as empty: its only token is the end. Of a document that
@@ -125,7 +126,7 @@ def pieces(documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKEN
                 ids = np.append(encode(text or ""), np.uint32(END)).astype("<u4")
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(min(first, len(ids)), len(ids) + 1, capacity)]
-                rows += [(doc_id, k, a, b - a, ids[a:b].tobytes())
+                rows += [(doc_id, k, a, b - a, ids[a:b].astype(f"<u{id_bytes}").tobytes())
                          for k, (a, b) in enumerate(zip(edges, edges[1:]))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind) for values, kind in zip(
@@ -201,6 +202,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of ``docs`` with their token ids, packed into sequences.
 
-    A sequence is the ids of its pieces one after another, by ``offset``.
+    A sequence is the ids of its pieces one after another, by ``offset``. The vocabulary has fewer than 65,536
+    tokens, so ``ids`` hold two bytes for each, which halves what is moved and stored.
     """
-    return pack(pieces(docs, default_vocabulary()))
+    return pack(pieces(docs, default_vocabulary(), id_bytes=2))

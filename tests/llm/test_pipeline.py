@@ -35,7 +35,7 @@ def test_stages_keep_clean_documents_and_pack_them(spark, tmp_path):
     sequences = defaultdict(list)
     for r in packed:
         sequences[r["sequence_id"]].append((r["offset"], bytes(r["ids"])))
-    stream = np.concatenate([np.frombuffer(b"".join(ids for _, ids in sorted(parts)), "<u4")
+    stream = np.concatenate([np.frombuffer(b"".join(ids for _, ids in sorted(parts)), "<u2")
                              for parts in sequences.values()])
     library = Tokenizer.from_file(tokens.default_vocabulary())
     found = [library.decode(part.tolist()) for part in np.split(stream, np.flatnonzero(stream == 0) + 1)]
