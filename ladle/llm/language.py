@@ -257,8 +257,11 @@ def _labels(batches: Iterator[pa.RecordBatch], model: Model, chunk_chars: int =
                 sizes[k] = len(line)
                 words.append(np.fromiter(map(index.__getitem__, line), np.int64, len(line)))
         if len(index) > len(scores):
-            features, begins = word_features(list(index)[len(scores):])
-            scores = np.concatenate([scores, np.add.reduceat(weights[features], begins)])
+            new, parts = list(index)[len(scores):], [scores]
+            for at in range(0, len(new), 20_000):  # a word has dozens of features
+                features, begins = word_features(new[at:at + 20_000])
+                parts.append(np.add.reduceat(weights[features], begins))
+            scores = np.concatenate(parts)
         best = np.full(len(texts), len(languages))
         means, runs_of = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         first, lengths, labels = (np.zeros(0, np.int64),) * 3

@@ -26,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 END = 0
 #: Pieces of one length that one task ranks, about.
 RANKED_ROWS = 200_000
+#: The same for pieces that carry their ids, of which a task holds all at once.
+RANKED_TEXTS = 5_000
 
 #: (sequences laid out alike, [(length, pieces of that length in each)])
 Layout = tuple[int, list[tuple[int, int]]]
@@ -205,4 +207,4 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     A sequence is the ids of its pieces one after another, by ``offset``. The vocabulary has fewer than 65,536
     tokens, so ``ids`` hold two bytes for each, which halves what is moved and stored.
     """
-    return pack(pieces(docs, default_vocabulary(), id_bytes=2))
+    return pack(pieces(docs, default_vocabulary(), id_bytes=2), ranked_rows=RANKED_TEXTS)
