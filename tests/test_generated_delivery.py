@@ -17,7 +17,7 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 
 from ladle.operators import sql as reference_sql
 from tests.compare import assert_same_rows
-from tests.conftest import SOURCE_TABLES, duck_views
+from tests.conftest import duck_views
 from tests.samples import frame
 
 MODULES = ("ladle.plans.order_jobs", "ladle.plans.delivery_jobs", "ladle.plans.quality_jobs")
@@ -64,7 +64,7 @@ def test_delivery_jobs_match_sql_on_generated_feeds(spark, orders, runs):
               "purchases": PURCHASES, "menu": MENU, "members": MEMBERS}
     for name, rows in tables.items():
         frame(spark, name, rows).write.parquet(f"{folder}/{name}.parquet")
-    con = duck_views(folder, SOURCE_TABLES)
+    con = duck_views(folder, tuple(tables))
     try:
         for name in reference_sql.names():
             fn = job(name)
