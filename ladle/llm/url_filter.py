@@ -1,7 +1,8 @@
 """Allowing or blocking URLs by rules, and by what the rules say about similar URLs.
 
 Where no rule fits, a URL is judged by its template. Each host's paths form a
-tree in which segments that vary become wildcards. Branches that differ in one
+tree. From its root down, the many different children of a branch become one wildcard, so
+that whether a segment varies is decided where it stands. Branches that differ in one
 segment and do not differ significantly in their labels are merged. The labels are
 the URLs that a rule decides: a template is rejected when the smoothed share of blocked URLs
 among its labelled ones is high. A branch without labels is merged only if it mostly repeats its
@@ -10,6 +11,8 @@ labelled siblings' URLs, and is allowed otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ladle.llm.common import keep, read
@@ -17,8 +20,12 @@ from ladle.llm.common import keep, read
 #: (action, host, path): the rules of the registered query.
 RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
          ("block", "net", "/es/"), ("block", "net", "/fr/"))
-#: Share of a host's URLs, at its depth, below which a segment counts as variable.
-RARE_SEGMENT = 0.02
+#: Different children from which a branch counts as varying.
+MANY_CHILDREN = 10
+#: Times the paths of an average child that a constant child of a varying branch has.
+PROMINENT = 3
+#: Levels of the tree; the segments below them are all wildcards.
+LEVELS = 8
 #: Share of blocked URLs from which a template is rejected.
 PURITY = 0.8
 #: Weight, in labelled URLs, of the share blocked overall when a template's own is smoothed.
@@ -54,24 +61,47 @@ def matching_rule(rules: tuple[tuple[str, str, str], ...]) -> Column:
     return found
 
 
-def path_templates(paths: DataFrame, rare: float = RARE_SEGMENT) -> DataFrame:
-    """Add ``template`` to distinct ``paths`` (host, path, n): the path with ``*`` for variable parts.
+def constant_children(places: DataFrame, many: int = MANY_CHILDREN,
+                      prominent: float = PROMINENT) -> DataFrame:
+    """(host, template, segment) of the children that are no wildcards, of one level's ``places``.
 
-    A segment is variable if it holds a digit, or is rare among the host's
-    segments at the same depth.
+    Places have the template of a branch and the ``segment`` that follows in one path. A
+    segment with a digit is variable. So is each of ``many`` or more children of a branch,
+    unless it leads to at least ``many`` paths and ``prominent`` times as many as the average.
+    """
+    children = keep(places.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("paths")))
+    # Written out, so that Spark can split a branch with very many children.
+    varying = keep(children.groupBy("host", "template")
+                   .agg(F.count(F.lit(1)).alias("children"), F.sum("paths").alias("all_paths"))
+                   .where(F.col("children") >= many))
+    stands_out = ((F.col("paths") >= many)
+                  & (F.col("paths") * F.col("children") >= prominent * F.col("all_paths")))
+    return (children.where(~F.col("segment").rlike("[0-9]")).join(varying, ["host", "template"], "left")
+            .where(F.col("children").isNull() | (F.col("segment") == "") | stands_out)
+            .select("host", "template", "segment"))
+
+
+def path_templates(paths: DataFrame, many: int = MANY_CHILDREN, prominent: float = PROMINENT,
+                   levels: int = LEVELS) -> DataFrame:
+    """Add ``template`` to distinct ``paths`` (host, path): the path with ``*`` for variable segments.
+
+    The tree is built level by level, each below the wildcards of the one before.
     """
-    segments = paths.select("host", "path", "n", F.posexplode(F.split("path", "/")).alias("depth", "segment"))
-    values = segments.groupBy("host", "depth", "segment").agg(F.sum("n").alias("uses"))
-    levels = values.groupBy("host", "depth").agg(F.sum("uses").alias("all_uses"))
-    constant = keep(values.join(levels, ["host", "depth"])
-                    .where((F.col("uses") >= rare * F.col("all_uses")) & ~F.col("segment").rlike("[0-9]"))
-                    .select("host", "depth", "segment", F.lit(True).alias("constant")))
-    shown = F.when(F.col("constant"), F.col("segment")).otherwise("*")
-    templates = (segments.join(constant, ["host", "depth", "segment"], "left")
-                 .groupBy("host", "path")
-                 .agg(F.sort_array(F.collect_list(F.struct("depth", shown.alias("segment")))).alias("parts"))
-                 .select("host", "path", F.array_join("parts.segment", "/").alias("template")))
-    return paths.join(templates, ["host", "path"])
+    size = F.size("segments")
+    growing = (paths.withColumn("segments", F.split("path", "/"))
+               .withColumn("template", F.col("segments")[0]))
+    deepest = growing.agg(F.max(size)).first()[0] or 0
+    finished = []
+    for depth in range(1, min(deepest, levels + 1)):
+        finished.append(growing.where(size <= depth))
+        places = growing.where(size > depth).withColumn("segment", F.col("segments")[depth])
+        constant = keep(constant_children(places, many, prominent).withColumn("shown", F.col("segment")))
+        growing = keep(places.join(constant, ["host", "template", "segment"], "left")
+                       .withColumn("template", F.concat_ws("/", "template", F.coalesce("shown", F.lit("*"))))
+                       .select(growing.columns))
+    rest = F.greatest(size - min(deepest, levels + 1), F.lit(0))
+    growing = growing.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), rest)))
+    return reduce(DataFrame.unionByName, finished, growing).drop("segments")
 
 
 def with_siblings(templated: DataFrame) -> DataFrame:

@@ -51,8 +51,42 @@ def test_branches_without_labels_need_evidence_of_their_own(spark):
     assert {url for url, v in verdicts.items() if v == "block"} == set(urls[:80])
 
 
-def test_rare_segments_and_numbers_become_wildcards(spark):
-    paths = [("h", f"/shop/item{i}/view", 1) for i in range(60)] + [("h", f"/user/{chr(97 + i % 26)}{chr(97 + i // 26)}", 1)
-                                                                 for i in range(60)]
-    found = u.path_templates(spark.createDataFrame(paths, "host string, path string, n long"))
-    assert {r["template"] for r in found.collect()} == {"/shop/*/view", "/user/*"}
+def templates(spark, paths, **options):
+    rows = spark.createDataFrame([("h", path, 1) for path in paths], "host string, path string, n long")
+    return {r["path"]: r["template"] for r in u.path_templates(rows, **options).collect()}
+
+
+def test_many_children_and_numbers_become_wildcards(spark):
+    names = [chr(97 + i % 26) + chr(97 + i // 26) for i in range(60)]
+    found = templates(spark, [f"/shop/item{i}/view" for i in range(60)] + [f"/user/{n}/posts/{n}x" for n in names]
+                      + ["", "/", "/shop/"])
+    assert set(found.values()) == {"", "/", "/shop/", "/shop/*/view", "/user/*/posts/*"}
+
+
+def test_each_branch_decides_whether_its_children_vary(spark):
+    slugs = [f"{a}-{b}" for a in ("red", "old", "big", "sad") for b in ("cat", "dog", "fox", "owl", "new")]
+    found = templates(spark, [f"/posts/{s}" for s in [*slugs, "new"]] + ["/shop/new", "/shop/old"])
+    assert {found[f"/posts/{s}"] for s in [*slugs, "new"]} == {"/posts/*"}
+    assert found["/shop/new"] == "/shop/new" and found["/shop/old"] == "/shop/old"
+
+
+def test_prominent_children_of_a_varying_branch_stay(spark):
+    names = [chr(97 + i) * 3 for i in range(20)]
+    found = templates(spark, [f"/{n}" for n in names] + [f"/wiki/{n}" for n in names])
+    assert {found[f"/{n}"] for n in names} == {"/*"} and {found[f"/wiki/{n}"] for n in names} == {"/wiki/*"}
+
+
+def test_segments_below_the_last_level_are_wildcards(spark):
+    assert templates(spark, ["/a/b/c/d", "/a/b", "/a", "/a/b/"], levels=2) == {
+        "/a/b/c/d": "/a/b/*/*", "/a/b": "/a/b", "/a": "/a", "/a/b/": "/a/b/*"}
+    assert templates(spark, ["/a" * 400]) == {"/a" * 400: "/a" * 8 + "/*" * 392}
+
+
+def test_a_small_host_rejects_a_url_that_no_rule_covers(spark):
+    slugs = [f"{a}-{b}" for a in ("win", "big", "hot") for b in ("slots", "dice", "cards", "bets")]
+    rules = tuple(("block", "casino.org", f"/play/{s}") for s in slugs[:-1])
+    urls = [f"http://casino.org/play/{s}" for s in slugs] + ["http://casino.org/help"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {urls[r["page_id"]]: (r["rule"], r["verdict"]) for r in u.judge_urls(pages, rules).collect()}
+    assert found[f"http://casino.org/play/{slugs[-1]}"] == (None, "block")
+    assert found["http://casino.org/help"] == (None, "allow")
