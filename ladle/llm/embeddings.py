@@ -2,16 +2,20 @@
 
 Iterative quantisation learns a rotation under which the signs of a vector's
 coordinates make a balanced binary code: nearby vectors get codes that differ
-in few bits. Several tables, each keyed by another choice of code bits, retrieve
-the candidates; the original vectors then decide, in double precision. Tables are
+in few bits. Several tables, each keyed by another choice of code bits, bring together codes.
+Only vectors with a code nearby that no earlier table found are fetched for a
+table, and decide in double precision. Tables are
 added until they retrieve the share asked for of sample pairs that are just similar enough.
 Where all vectors fit one tile, all pairs are compared.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
+from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,9 +34,11 @@ SAMPLE_ROWS = 20_000
 RECALL = 0.98
 TILE_ROWS = 4096
 #: Bits of a code, and the sample vectors that pairs are formed of to measure the recall.
-BITS = 64
+BITS = 128
 PAIRED_ROWS = 2000
 
+_log = logging.getLogger(__name__)
+
 
 def vectors(embeddings: DataFrame) -> DataFrame:
     """(vec_id, vector_class, vector): the vectors as doubles, and a hash equal vectors share.
@@ -125,6 +131,7 @@ def bit_tables(bits: int, rows: int, similarity: float, recall: float,
     missed = [(group, len(group)) for group in agreeing or []]
     while len(tables) < count or any(len(group) > (1 - recall) * n for group, n in missed):
         if len(tables) >= 1 << width:
+            _log.warning("Codes do not tell %d vectors apart: all pairs of codes are compared", rows)
             return [np.zeros(0, int)]
         if len(order) < width:  # every bit is used once before one comes again
             fresh = draw.permutation(bits)
@@ -166,6 +173,71 @@ def near_duplicates(embeddings: DataFrame, similarity: float = SIMILARITY,
         F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
+class _Table(NamedTuple):
+    """One table of the vectors of one length."""
+
+    bits: np.ndarray
+    #: Most bits in which the codes of candidates differ.
+    radius: int
+    #: The key bits of each earlier table, as masks of the two halves of a code.
+    earlier: list[np.ndarray]
+
+
+def code_tables(some: np.ndarray, rows: int, projected: tuple[np.ndarray, np.ndarray],
+                similarity: float, recall: float, tile_rows: int) -> list[_Table]:
+    """The tables for ``rows`` vectors like the unit vectors ``some``.
+
+    The radius holds all borderline pairs of the sample, and by their spread leaves out less than a
+    tenth of what the tables may miss.
+    """
+    mean, projection = projected
+    keys, radius = [np.zeros(0, int)], BITS
+    if rows > tile_rows:
+        agreeing = [((a - mean) @ projection >= 0) == ((b - mean) @ projection >= 0)
+                    for a, b in borderline_pairs(some[:PAIRED_ROWS], similarity)]
+        keys = bit_tables(BITS, rows, similarity, recall, agreeing=agreeing)
+        apart = [(~group).sum(axis=1) for group in agreeing]
+        spread = NormalDist().inv_cdf(1 - (1 - recall) / 10)
+        radius = max((math.ceil(max(d.max(), d.mean() + spread * d.std())) for d in apart), default=BITS)
+    masks = [_halves(np.isin(np.arange(BITS), bits)[None])[0].view(np.uint64) for bits in keys]
+    return [_Table(bits, radius, masks[:k]) for k, bits in enumerate(keys)]
+
+
+def _halves(signs: np.ndarray) -> np.ndarray:
+    """Codes of ``BITS`` signs as rows of two integers."""
+    return np.packbits(signs, axis=1).view(np.int64)
+
+
+def _sides(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int, int, int]]]]:
+    """Frames with the rows (begin, end) and (begin, end) to compare in each of their tile pairs.
+
+    Both ranges are the same within a tile.
+    """
+    for frame, bounds in whole_runs(frames, PAIR):
+        second = frame["second"].to_numpy()
+        inside = (frame["tile"] == frame["other"]).to_numpy()
+        found = []
+        for begin, end in zip(bounds[:-1], bounds[1:]):
+            middle = begin + np.searchsorted(second[begin:end], True)
+            if inside[begin]:
+                found.append((begin, end, begin, end))
+            elif begin < middle < end:
+                found.append((begin, middle, middle, end))
+        yield frame, [f for f in found if f[3] - f[0] > 1]
+
+
+def _first_met(x: np.ndarray, y: np.ndarray, codes: np.ndarray, table: _Table,
+               inside: bool) -> np.ndarray:
+    """Which pairs of rows no earlier table has brought together; each once within a tile."""
+    new = x < y if inside else np.ones(len(x), bool)
+    for mask in table.earlier:
+        new &= ((codes[x] ^ codes[y]) & mask).any(axis=1)
+    return new
+
+
+_MEMBER = "bucket long, level int, member long, head long, tail long, number int"
+
+
 def _similar(classes: DataFrame, similarity: float, sample_rows: int, recall: float,
              tile_rows: int) -> DataFrame:
     """(a, b, n): distinct vectors, one each is connected with, and links found (rows count)."""
@@ -176,75 +248,72 @@ def _similar(classes: DataFrame, similarity: float, sample_rows: int, recall: fl
     drawn: dict[int, list[bytes]] = {}
     for row in sample.select("vector").toLocalIterator():
         drawn.setdefault(len(row["vector"]), []).append(bytes(row["vector"]))
-    models = {}
+    models, tables = {}, []
     for size, count in sizes.items():
         some = unit(drawn[size]) if size in drawn else np.eye(1, size // 8)
-        mean, projection = fit_codes(some)
-        if count <= tile_rows:
-            tables = [np.zeros(0, int)]
-        else:
-            agreeing = [((a - mean) @ projection >= 0) == ((b - mean) @ projection >= 0)
-                        for a, b in borderline_pairs(some[:PAIRED_ROWS], similarity)]
-            tables = bit_tables(BITS, count, similarity, recall, agreeing=agreeing)
-        models[size] = mean, projection, tables
+        projected = fit_codes(some)
+        own = code_tables(some, count, projected, similarity, recall, tile_rows)
+        models[size] = *projected, range(len(tables), len(tables) + len(own))
+        tables += own
 
     def code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for size, part in frame.groupby(frame["vector"].map(len)):
-                mean, projection, tables = models[size]
+                mean, projection, numbers = models[size]
                 signs = (unit(part["vector"]) - mean) @ projection >= 0
-                codes = np.packbits(signs, axis=1).view(np.int64)[:, 0]
-                for k, bits in enumerate(tables):
-                    key = np.packbits(signs[:, bits], axis=1)
+                head, tail = _halves(signs).T
+                for number in numbers:
+                    key = np.packbits(signs[:, tables[number].bits], axis=1)
                     yield pd.DataFrame({
-                        "bucket": [xxhash.xxh3_64_intdigest(row.tobytes(), k * 100_003 + size)
-                                   - 2 ** 63 for row in key],
-                        "level": 0, "member": part["vector_class"].to_numpy(), "code": codes,
-                        "number": k, "copies": part["copies"].to_numpy(),
-                        "vector": part["vector"].to_numpy()})
-
-    masks = {size: [np.packbits(np.isin(np.arange(BITS), bits)).view(np.int64)[0] for bits in tables]
-             for size, (_, _, tables) in models.items()}
+                        "bucket": [xxhash.xxh3_64_intdigest(row.tobytes(), number) - 2 ** 63 for row in key],
+                        "level": 0, "member": part["vector_class"].to_numpy(),
+                        "head": head, "tail": tail, "number": number})
+
+    def near(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The members with a code nearby that no earlier table brings together with theirs."""
+        for frame, pairs in _sides(frames):
+            codes, number = frame[["head", "tail"]].to_numpy().view(np.uint64), frame["number"].to_numpy()
+            hit = np.zeros(len(frame), bool)
+            for begin, end, first, last in pairs:
+                table = tables[number[begin]]
+                for at in range(begin, end, 512):
+                    left = codes[at:min(at + 512, end)]
+                    apart = sum(np.bitwise_count(left[:, None, half] ^ codes[None, first:last, half])
+                                for half in (0, 1))
+                    x, y = np.nonzero(apart <= table.radius)
+                    x, y = x + at, y + first
+                    new = _first_met(x, y, codes, table, begin == first)
+                    hit[x[new]] = hit[y[new]] = True
+            yield frame.loc[hit, ["bucket", "level", "member", "head", "tail", "number"]]
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame, bounds in whole_runs(frames, PAIR):
-            second = frame["second"].to_numpy()
-            inside = (frame["tile"] == frame["other"]).to_numpy()
-            member, codes = frame["member"].to_numpy(), frame["code"].to_numpy()
-            copies, number = frame["copies"].to_numpy(), frame["number"].to_numpy()
-            links = np.zeros(len(frame), np.int64)
-            pairs = []
-            for begin, end in zip(bounds[:-1], bounds[1:]):
-                if end - begin == 1:
-                    continue
-                middle = begin if inside[begin] else begin + np.searchsorted(second[begin:end], True)
-                if middle == end or (middle == begin and not inside[begin]):
-                    continue
-                packed = frame["vector"].iloc[begin:end]
-                rows, earlier = unit(packed), masks[len(packed.iloc[0])][:number[begin]]
-                right = rows[middle - begin:]
-                for at in range(begin, end if inside[begin] else middle, 512):
-                    to = min(at + 512, end if inside[begin] else middle)
-                    x, y = np.nonzero(rows[at - begin:to - begin] @ right.T >= similarity)
-                    x, y = x + at, y + middle
-                    new = x < y if inside[begin] else np.ones(len(x), bool)
-                    apart = codes[x] ^ codes[y]
-                    for mask in earlier:  # a pair counts in the first table that retrieves it
-                        new &= (apart & mask) != 0
+        for frame, pairs in _sides(frames):
+            codes, number = frame[["head", "tail"]].to_numpy().view(np.uint64), frame["number"].to_numpy()
+            member, copies = frame["member"].to_numpy(), frame["copies"].to_numpy()
+            links, found = np.zeros(len(frame), np.int64), []
+            for begin, end, first, last in pairs:
+                right = unit(frame["vector"].iloc[first:last])
+                left = right if begin == first else unit(frame["vector"].iloc[begin:end])
+                for at in range(begin, end, 512):
+                    x, y = np.nonzero(left[at - begin:at - begin + 512] @ right.T >= similarity)
+                    x, y = x + at, y + first
+                    new = _first_met(x, y, codes, tables[number[begin]], begin == first)
                     x, y = x[new], y[new]
                     np.add.at(links, x, copies[y])
                     np.add.at(links, y, copies[x])
-                    pairs.append((member[x], member[y]))
-            if pairs:
-                a, b = stars(*map(np.concatenate, zip(*pairs)))
+                    found.append((member[x], member[y]))
+            if found:
+                a, b = stars(*map(np.concatenate, zip(*found)))
                 hit = links > 0
                 yield pd.DataFrame({"a": np.concatenate([member[hit], a]),
                                     "b": np.concatenate([member[hit], b]),
                                     "n": np.concatenate([links[hit], np.zeros(len(a), int)])})
 
-    members = classes.select("vector_class", "copies", "vector").mapInPandas(
-        code, "bucket long, level int, member long, code long, number int, copies long, vector binary")
-    return tile_pairs(members, tile_rows, 0).mapInPandas(compare, "a long, b long, n long")
+    coded = classes.select("vector_class", "vector").mapInPandas(code, _MEMBER)
+    candidates = keep(tile_pairs(coded, tile_rows, 0).mapInPandas(near, _MEMBER).distinct())
+    fetched = candidates.join(classes.select(F.col("vector_class").alias("member"), "copies", "vector"),
+                              "member")
+    return tile_pairs(fetched, tile_rows, 0).mapInPandas(compare, "a long, b long, n long")
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def test_odd_vectors_link_with_nothing(spark):
 
 
 def test_tables_follow_rows_and_recall():
-    few, many = (embeddings.bit_tables(64, n, 0.9, 0.98) for n in (1000, 10 ** 9))
+    few, many = (embeddings.bit_tables(128, n, 0.9, 0.98) for n in (1000, 10 ** 9))
     assert {len(t) for t in few} == {8} and {len(t) for t in many} == {18}
     assert len(few) < len(many)
 
@@ -53,3 +53,16 @@ def test_links_among_vectors_far_from_the_origin(spark):
                                       "vec_id long, embedding array<double>")
         found = embeddings.near_duplicates(frame, tile_rows=300).agg({"n_links": "sum"}).first()[0]
         assert 0.97 * expected <= found <= expected
+
+
+def test_codes_leave_few_vectors_to_compare():
+    draw = np.random.default_rng(5)
+    rows = embeddings.unit([v.tobytes() for v in draw.normal(size=(3000, 64))])
+    mean, projection = embeddings.fit_codes(rows)
+    tables = embeddings.code_tables(rows, 10 ** 6, (mean, projection), 0.9, 0.98, 4096)
+    codes = (rows - mean) @ projection >= 0
+    apart = (codes[:1500] != codes[1500:]).sum(axis=1)
+    assert (apart <= tables[0].radius).mean() < 0.01
+    pairs = embeddings.borderline_pairs(rows[::-1][:1000], 0.9)[0]
+    near = ((pairs[0] - mean) @ projection >= 0) != ((pairs[1] - mean) @ projection >= 0)
+    assert (near.sum(axis=1) <= tables[0].radius).mean() > 0.99
