@@ -84,7 +84,7 @@ def links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, bounds in whole_runs(frames, PAIR):
-            fps, second = frame["member"].to_numpy(), frame["second"].to_numpy()
+            fps, second = frame["member"].to_numpy().view(np.uint64), frame["second"].to_numpy()
             inside = (frame["tile"] == frame["other"]).to_numpy()
             found = []
             for begin, end in zip(bounds[:-1], bounds[1:]):
@@ -97,7 +97,7 @@ def links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -
                     x, y = np.nonzero(np.bitwise_count(block[:, None] ^ right) <= radius)
                     found.append((block[x], right[y]))
             if found:
-                a, b = stars(*map(np.concatenate, zip(*found)))
+                a, b = stars(*(np.concatenate(side).view(np.int64) for side in zip(*found)))
                 yield pd.DataFrame({"a": a, "b": b})
 
     return tile_pairs(members, tile_rows, radius).mapInPandas(compare, "a long, b long")

@@ -54,6 +54,14 @@ def test_links_connect_all_fingerprints_within_the_radius(spark):
             i: r for i, r in expected.items() if any(i in pair for pair in near)}
 
 
+def test_the_highest_bit_counts_like_any_other(spark):
+    base = 0xABC << 40
+    prints = [base, base ^ (1 << 63) ^ (1 << 3), base ^ (0xFFFFFF << 40)]
+    signed = [int(np.uint64(p).astype(np.int64)) for p in prints]
+    found = simhash.links(spark.createDataFrame([(p,) for p in signed], "fp long")).collect()
+    assert {frozenset(r) for r in found} == {frozenset(signed[:2])}
+
+
 def test_documents_with_nulls_copies_and_clashing_columns(spark):
     texts = [(1, None), (2, ""), (3, "one two three four"), (4, "ONE two  three\nfour"),
              (5, "x"), (6, " \t"), (None, "x"), (7, "a b c d e f g" * 3000)]
