@@ -4,7 +4,8 @@ A package holds WARC files and an index of each as stored members. Each record i
 compressed on its own, so it can be read without the others. The
 reader takes a member's place from the ZIP's central directory, or from its
 ZIP64 extension in large packages, the records' places from the index, and then reads just those
-ranges, in any number of tasks and without unpacking anything.
+ranges, in any number of tasks and without unpacking anything. Packages of other writers
+are read alike, if a CDXJ index lists their records.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -100,7 +102,10 @@ def write_packages(pages: DataFrame, folder: str, member_bytes: int = MEMBER_BYT
 
 
 def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
-    """{name: (offset of the data, size)} of a ZIP file's members, all of which must be stored."""
+    """{name: (offset of the data, size)} of a ZIP file's stored members.
+
+    Compressed ones are left out, unless they are archives or indexes: then the file is refused.
+    """
     size = file.size()
     begin = max(0, size - 65_557)  # the end record and the longest comment
     tail = file.read_at(size - begin, begin)
@@ -124,64 +129,101 @@ def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
                 full, packed, offset = (next(values) if v == 0xFFFFFFFF else v
                                         for v in (full, packed, offset))
             k += 4 + n
-        if method != 0:
+        if method == 0:
+            local = file.read_at(30, offset)
+            found[name] = (offset + 30 + sum(struct.unpack_from("<HH", local, 26)), full)
+        elif name.startswith(("archive/", "indexes/")):
             raise ValueError(f"member {name} is compressed")
-        local = file.read_at(30, offset)
-        found[name] = (offset + 30 + sum(struct.unpack_from("<HH", local, 26)), full)
         at += 46 + n_name + n_extra + n_comment
     return found
 
 
 _RANGE = pa.schema([("path", pa.string()), ("begin", pa.int64()), ("length", pa.int64())])
-_PAGE = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
+_PAGE = pa.schema([("page_id", pa.int64()), ("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()),
                    ("refers_to", pa.int64()), ("payload_digest", pa.string()),
                    ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
 
+def _indexed(file: pa.NativeFile, places: dict[str, tuple[int, int]]) -> dict[str, list[tuple[int, int]]]:
+    """{archive member: (offset, length) of its records}, from every index in a package.
+
+    A line's fields are a JSON object, after a sort key in CDXJ indexes. Without a file name they belong
+    to the archive that the index is named after.
+    """
+    found: dict[str, list[tuple[int, int]]] = {n: [] for n in places if n.startswith("archive/") and places[n][1]}
+    for name, (begin, size) in places.items():
+        if not name.startswith("indexes/"):
+            continue
+        own = name.replace("indexes/", "").removesuffix(".json") + ".warc.gz"
+        for line in _unzipped(file.read_at(size, begin)).splitlines():
+            fields = json.loads(line[line.index(b"{"):]) if b"{" in line else {}
+            if {"offset", "length"} <= fields.keys():
+                archive = "archive/" + fields.get("filename", own).removeprefix("archive/")
+                if archive in found:
+                    found[archive].append((int(fields["offset"]), int(fields["length"])))
+    return found
+
+
 def _ranges(file: pa.NativeFile, range_bytes: int) -> Iterator[tuple[int, int]]:
     """(begin, length) of adjoining whole records, from the indexes in a package."""
     places = members(file)
-    for name, (begin, size) in places.items():
-        if not name.startswith("archive/"):
-            continue
-        index_at, index_size = places[name.replace("archive/", "indexes/").replace(".warc.gz", ".json")]
-        first = end = 0
-        for line in file.read_at(index_size, index_at).splitlines():
-            record = json.loads(line)
-            if end > first and end - first + record["length"] > range_bytes:
+    for name, records in _indexed(file, places).items():
+        if not records:
+            raise ValueError(f"no index lists the records of {name}")
+        begin, first, end = places[name][0], 0, 0
+        for offset, length in sorted(set(records)):
+            if end > first and (offset != end or end - first + length > range_bytes):
                 yield begin + first, end - first
-                first = record["offset"]
-            end = record["offset"] + record["length"]
-        if end > first:
-            yield begin + first, end - first
+            if offset != end or end - first + length > range_bytes:
+                first = offset
+            end = offset + length
+        yield begin + first, end - first
 
 
-def _unzipped(records: bytes) -> bytes:
-    with gzip.open(io.BytesIO(records)) as file:
+def _unzipped(data: bytes) -> bytes:
+    if not data.startswith(b"\x1f\x8b"):
+        return data
+    with gzip.open(io.BytesIO(data)) as file:
         return file.read()
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """The header fields below a first line, by their names in lower case."""
+    pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _page_number(record_id: str | None) -> int | None:
+    number = (record_id or "").removeprefix(f"<{_ID}").removesuffix(">")
+    return int(number) if re.fullmatch("-?[0-9]+", number) else None
+
+
 def _parse(data: bytes) -> Iterator[dict]:
+    """The responses and revisits among whole records; other types are no pages."""
     at = 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
-        head = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
-        block = data[end + 4:end + 4 + int(head["Content-Length"])]
+        head = _fields(data[at:end])
+        block = data[end + 4:end + 4 + int(head["content-length"])]
         at = end + 4 + len(block) + 4
+        if head["warc-type"] not in ("response", "revisit"):
+            continue
         http, _, payload = block.partition(b"\r\n\r\n")
-        fields = dict(line.split(b": ", 1) for line in http.split(b"\r\n")[1:])
-        numbers = [int(head[k][len(_ID) + 1:-1]) if k in head else None
-                   for k in ("WARC-Record-ID", "WARC-Refers-To")]
-        full = head["WARC-Type"] == "response"
-        yield {"page_id": numbers[0], "url": head.get("WARC-Target-URI"),
-               "record_type": head["WARC-Type"], "refers_to": numbers[1],
-               "payload_digest": digest(payload) if full else head["WARC-Payload-Digest"][5:],
-               "payload_bytes": len(payload) if full else int(fields[b"Content-Length"]),
+        full, stated = head["warc-type"] == "response", _fields(http).get("content-length")
+        yield {"page_id": _page_number(head.get("warc-record-id")), "record_id": head.get("warc-record-id"),
+               "url": head.get("warc-target-uri"), "record_type": head["warc-type"],
+               "refers_to": _page_number(head.get("warc-refers-to")),
+               "payload_digest": digest(payload) if full else
+               head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+               "payload_bytes": len(payload) if full else int(stated) if stated else None,
                "payload": payload if full else None}
 
 
 def read_packages(paths: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Every record of the packages at ``paths`` (path); a revisit has no payload of its own.
+    """Every page of the packages at ``paths`` (path); a revisit has no payload of its own.
+
+    ``page_id`` and ``refers_to`` are null where a record's id is not made from a page_id.
+    Payloads are as recorded, with any transfer or content encoding.
 
     ``payload_digest`` (SHA-1 in base 32) and ``payload_bytes`` are computed from a
     response's payload, and for a revisit are those its record states.
