@@ -91,18 +91,20 @@ def orphan_keys(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     """(check_name, key, rows): keys of each relation without a partner, with
     the number of offending rows behind each key.
 
-    Anti joins only; NULL keys are not violations except in
-    ``purchase_not_member`` (customer ids are never NULL there).
+    NULL keys are not violations except in ``purchase_not_member`` (customer
+    ids are never NULL there).
     """
     def check(name: str, rows: DataFrame, key: str, other: DataFrame, other_key: str,
               distinct: bool = False) -> DataFrame:
         keys = rows.select(F.col(key).alias("k"))
         if name != "purchase_not_member":
             keys = keys.filter(F.col("k").isNotNull())
-        # Count rows per key first, so a key holding many rows is one row
-        # by the time it is shuffled for the anti join.
-        per_key = keys.groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
-        grouped = per_key.join(other.select(F.col(other_key).alias("k")).distinct(), "k", "left_anti")
+        # Both sides are counted together: a key holding many rows is one row by the time it is
+        # shuffled, and a task holds each key once, where a join would hash and sort both sides.
+        partners = other.select(F.col(other_key).alias("k"), F.lit(0).alias("own")).where("k is not null")
+        grouped = (keys.withColumn("own", F.lit(1)).unionByName(partners)
+                   .groupBy("k").agg(F.sum("own").alias("rows"), F.min("own").alias("alone"))
+                   .where("alone = 1").drop("alone"))
         if distinct:
             grouped = grouped.withColumn("rows", F.lit(1).cast("long"))
         return grouped.select(F.lit(name).alias("check_name"),

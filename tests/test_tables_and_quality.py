@@ -13,6 +13,7 @@ from ladle.sources.publish import publish_table
 from ladle.sources.schemas import MEMBERS
 from ladle.sources.tables import SchemaMismatch, load_typed
 from tests.conftest import data_dir
+from tests.plans_util import physical_plan
 from tests.samples import delivery, frame
 
 
@@ -165,3 +166,16 @@ def test_json_and_orc_sources(spark):
     purchases.write.orc(f"{folder}/purchases.orc")
     assert sorted(rows(load_typed(spark, f"{folder}/purchases.orc", PURCHASES, fmt="orc"))) == \
         [("A", None, 1), ("B", None, 2)]
+
+
+def test_orphans_are_found_without_sorting_both_sides(spark):
+    texts, numbers = (spark.createDataFrame(r, s) for r, s in (
+        ([("a", 1), ("a", 2), ("b", None)], "customer_id string, product_id int"),
+        ([(1, 1, 1, 1), (1, 1, 1, 1), (2, 2, 2, 2)], "order_id long, pizza_id int, runner_id long, product_id int")))
+    members = spark.createDataFrame([("b",), ("c",), (None,)], "customer_id string")
+    orphans = quality.orphan_keys(texts, numbers, members, numbers, numbers.where("order_id = 2"), numbers,
+                                  numbers, numbers)
+    assert sorted(map(tuple, orphans.collect())) == [
+        ("member_without_purchase", "c", 1), ("order_without_delivery", "1", 1),
+        ("purchase_not_member", "a", 2)]
+    assert "Join" not in physical_plan(orphans)
