@@ -6,6 +6,7 @@ import datetime as dt
 
 from ladle.operators import loyalty as L
 from tests.compare import assert_same_rows
+from tests.plans_util import physical_plan
 from tests.samples import D, loyalty, sales_rows
 
 
@@ -182,3 +183,12 @@ def test_spend_per_visit_by_status(spark):
     # B: 01-01, 01-02, 01-04 before (15, 15, 10); 01-11, 01-16, 02-01 after (10, 12, 12).
     assert got == {"before_joining": (4, 5, 65), "after_joining": (6, 7, 85),
                    "non_member": (2, 3, 36)}
+
+
+def test_mistyped_codes_are_found_after_summing_up(spark):
+    purchases, menu, _ = loyalty(spark)
+    members = spark.createDataFrame([("a ", D(2021, 1, 7)), ("B", D(2021, 1, 9)), ("b", None)],
+                                    "customer_id string, join_date date")
+    found = L.recover_member_purchases(purchases, menu, members)
+    assert [r[:4] for r in rows(found)] == [("A", "a ", 1, 6)]
+    assert "LeftAnti" not in physical_plan(found)  # it would sort all purchases
