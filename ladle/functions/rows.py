@@ -11,6 +11,19 @@ from pyspark.sql import DataFrame, functions as F
 
 #: Copies of a row that are written together.
 COPIES_TOGETHER = 1000
+#: Rows that one task holds at once, about, where they are grouped or learned from.
+ROWS_TOGETHER = 500_000
+
+
+def in_portions(df: DataFrame, rows: int, *keys: str, together: int = ROWS_TOGETHER) -> DataFrame:
+    """Deal ``df``, of about ``rows`` rows, out by ``keys`` so that no task gets many more than ``together``.
+
+    Few rows stay where they are. Spark sizes tasks by compressed bytes, of which rows with regular
+    keys need so few that one task may get many millions.
+    """
+    tasks = -(-rows // together)
+    fewest = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(tasks, fewest), *keys) if tasks > 1 else df
 
 
 def repeat_rows(df: DataFrame, count_col: str, together: int = COPIES_TOGETHER) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ladle.functions.cleaning import measure_from_text, timestamp_from_text
 from ladle.functions.lists import id_list
 from ladle.functions.numeric import half_up_mean, minute_field, truncated_percent
-from ladle.functions.rows import repeat_rows
+from ladle.functions.rows import in_portions, repeat_rows
 from ladle.functions.temporal import week_start
 
 SETTINGS = settings(max_examples=8, deadline=None,
@@ -150,3 +150,11 @@ def test_copies_of_a_frequent_row_come_from_many_tasks(spark):
     found = {r[0]: (r[1], r[2]) for r in tasks}
     assert found["house"][0] == 5000 and found["house"][1] >= 4
     assert found["A"][0] == 3 and "B" not in found
+
+
+def test_portions_hold_few_rows_however_small_they_are(spark):
+    numbers = spark.range(40_000)
+    dealt = in_portions(numbers, 40_000, "id", together=1000)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 1300
+    assert in_portions(numbers, 1000, "id", together=1000) is numbers
