@@ -15,14 +15,16 @@ COPIES_TOGETHER = 1000
 ROWS_TOGETHER = 500_000
 
 
-def in_portions(df: DataFrame, rows: int, *keys: str, together: int = ROWS_TOGETHER) -> DataFrame:
+def in_portions(df: DataFrame, rows: int, *keys: str, together: int = ROWS_TOGETHER,
+                fewest: int | None = None) -> DataFrame:
     """Deal ``df``, of about ``rows`` rows, out by ``keys`` so that no task gets many more than ``together``.
 
     Few rows stay where they are. Spark sizes tasks by compressed bytes, of which rows with regular
-    keys need so few that one task may get many millions.
+    keys need so few that one task may get many millions. There are at least ``fewest`` tasks, or else
+    as many as a shuffle has.
     """
     tasks = -(-rows // together)
-    fewest = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fewest = fewest or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(max(tasks, fewest), *keys) if tasks > 1 else df
 
 
