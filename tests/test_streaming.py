@@ -13,7 +13,7 @@ from ladle.operators.cleaning import clean_deliveries, delivery_quarantine
 from ladle.operators.orders import volume_by_hour
 from ladle.sources.schemas import CUSTOMER_ORDERS, PURCHASES, RUNNER_ORDERS
 from ladle.streaming import jobs
-from ladle.streaming.io import newest_span, read_stream
+from ladle.streaming.io import append_files, newest_span, read_stream, state_on_disk
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tests.plans_util import rows
@@ -184,6 +184,47 @@ def test_order_pickups_match_in_any_order_of_arrival(spark):
     assert_same_rows(rows(found.select(*expected.columns)), rows(expected))
 
 
+def test_order_pickups_look_up_each_row_once(spark):
+    items, runs = tables(spark, data_dir(SF), "customer_orders", "runner_orders")
+    source, out = tempfile.mkdtemp(prefix="ladle-src-"), tempfile.mkdtemp(prefix="ladle-out-")
+    items.write.parquet(f"{source}/items")
+    runs.write.parquet(f"{source}/runs")
+    matches = jobs.order_pickups(read_stream(spark, f"{source}/item[s]", CUSTOMER_ORDERS),
+                                 read_stream(spark, f"{source}/run[s]", RUNNER_ORDERS))
+    with state_on_disk(spark):
+        query = append_files(matches, f"{out}/matches", f"{out}/checkpoint")
+    query.awaitTermination()
+    join, *repeats = query.recentProgress[0].stateOperators
+    assert join.operatorName == "symmetricHashJoin"
+    assert join.numStateStoreInstances == join.numShufflePartitions
+    arrived = items.where("order_time IS NOT NULL").count() + runs.count()
+    assert 0 < sum(int(r.customMetrics["rocksdbGetCount"]) for r in repeats) <= arrived
+
+
+def test_order_pickups_resume_from_a_checkpoint_with_default_state_settings(spark):
+    items, runs = tables(spark, data_dir("odd"), "customer_orders", "runner_orders")
+    source, out = tempfile.mkdtemp(prefix="ladle-src-"), tempfile.mkdtemp(prefix="ladle-out-")
+    writers = [*split_into(f"{source}/items", items, 2), *split_into(f"{source}/runs", runs, 2)]
+    writers[0]()
+    writers[2]()
+    feeds = [read_stream(spark, f"{source}/{name}/*", schema)
+             for name, schema in (("items", CUSTOMER_ORDERS), ("runs", RUNNER_ORDERS))]
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        append_files(jobs.order_pickups(*feeds), f"{out}/order_pickups", f"{out}/_checkpoints/pickups").awaitTermination()
+    finally:
+        spark.conf.set(provider, before)
+    writers[1]()
+    writers[3]()
+    found = spark.read.parquet(jobs.run_order_pickups(*feeds, out))
+    expected = (items.where("order_time IS NOT NULL").select("order_id", "order_time").distinct()
+                .join(clean_deliveries(runs).where("pickup_time IS NOT NULL")
+                      .select("order_id", "runner_id", "pickup_time").distinct(), "order_id"))
+    assert_same_rows(rows(found.select(*expected.columns)), rows(expected))
+
+
 def test_late_orders_extend_and_join_bursts(spark):
     minutes = {1: [0, 50, 105, 300], 2: [0, 60, 119]}
     orders = [(c * 100 + m, c, m) for c, own in minutes.items() for m in own]
