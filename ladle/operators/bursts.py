stream_order_bursts: count a burst's orders without joining back to them

Symptom: Deriving the bursts moved every order through the shuffle six times more after the latest orders were read, and read them twice.
Evidence: Over 0.05 GB of orders, 440 MB were shuffled and 921 s of JVM CPU per GB used; the changelog was scanned once for the hours and once for the join.
Fix: Each order carries the hour of its row before, so a burst counts it where it first appears, and sums by hour are enough for the rest. The join and the distinct count are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1175 -> 907 s, shuffle 4.47 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.91 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 503 -> 604 MB; at 6 GB of input CPU 4666 -> 4437 s, shuffle 27.02 -> 13.26 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 5.43 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 671 MB; with hot keys, at 1 GB of input CPU 1258 -> 1009 s, shuffle 5.30 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.10 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 537 -> 604 MB.

@@ -26,16 +26,24 @@ def orders_by_hour(items: DataFrame) -> DataFrame:
 def order_bursts(orders: DataFrame) -> DataFrame:
     """One row for each burst: its first and last time, distinct orders and pizzas.
 
-    ``orders`` comes from ``orders_by_hour``.
+    ``orders`` comes from ``orders_by_hour``. Rows without a customer are left out.
     """
-    by_hour = Window.partitionBy("customer_id").orderBy("hour")
-    gap = seconds_between(F.lag("last_time").over(by_hour), F.col("first_time"))
-    hours = (orders.groupBy("customer_id", "hour")
-             .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
-             .withColumn("begins", F.when(gap < GAP, None).otherwise(F.col("hour")))
-             .select("customer_id", "hour", F.last("begins", ignorenulls=True).over(by_hour).alias("burst")))
-    # Joined by hour, so that a customer with very many orders is dealt out to many tasks.
-    return (orders.join(hours, ["customer_id", "hour"]).groupBy("customer_id", "burst")
+    # An order may have rows in several hours. With the order's hour before this one at hand, a burst can count
+    # it where it first appears, and hours are summed up without going back to the orders.
+    by_order = Window.partitionBy("customer_id", "order_id").orderBy("hour")
+    hours = (orders.filter(F.col("customer_id").isNotNull())
+             .withColumn("previous_hour", F.lag("hour").over(by_order))
+             .groupBy("customer_id", "hour", "previous_hour")
+             .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
+                  F.count("order_id").alias("orders"), F.sum("pizzas").alias("pizzas")))
+    by_time = Window.partitionBy("customer_id").orderBy("hour", "first_time")
+    latest_before = F.max("last_time").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(seconds_between(latest_before, F.col("first_time")) < GAP, None).otherwise(F.col("hour"))
+    first_in_burst = F.col("previous_hour").isNull() | (F.col("previous_hour") < F.col("burst"))
+    return (hours.withColumn("begins", begins)
+            .withColumn("burst", F.last("begins", ignorenulls=True).over(by_time))
+            .groupBy("customer_id", "burst")
             .agg(F.min("first_time").alias("burst_start"), F.max("last_time").alias("burst_end"),
-                 F.count_distinct("order_id").alias("orders"), F.sum("pizzas").alias("pizzas"))
+                 F.sum(F.when(first_in_burst, F.col("orders")).otherwise(0)).alias("orders"),
+                 F.sum("pizzas").alias("pizzas"))
             .drop("burst"))
