stream_order_bursts: deal the latest orders out once

Symptom: The latest rows of the changelog were shuffled by customer, hour and order, and at once again by customer and order.
Evidence: Two of the five shuffles moved the same rows, about 57 MB each of the 272 MB shuffled over 0.05 GB of orders.
Fix: A changelog can be read dealt out by some of its keys. The orders by hour are dealt by customer and order, which serves both steps and lets them share one sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1175 -> 907 s, shuffle 4.47 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.91 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 503 -> 604 MB; at 6 GB of input CPU 4666 -> 4437 s, shuffle 27.02 -> 13.26 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 5.43 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 671 MB; with hot keys, at 1 GB of input CPU 1258 -> 1009 s, shuffle 5.30 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.10 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 537 -> 604 MB.

@@ -118,10 +118,17 @@ def append_changelog(aggregate: DataFrame, path: str, checkpoint: str, keys: lis
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], values: list[str],
-                schema: T.StructType) -> DataFrame:
-    """The latest row per key of a changelog (NULL keys form their own key)."""
+                schema: T.StructType, dealt_by: list[str] | None = None) -> DataFrame:
+    """The latest row per key of a changelog (NULL keys form their own key).
+
+    With ``dealt_by``, some of ``keys``, rows with the same values there meet in one task, and later steps that
+    group by them need no shuffle of their own. This suits keys that few batches update, as the log is then
+    shuffled as it is.
+    """
     full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     log = spark.read.schema(full).parquet(f"{path}/span={newest_span(spark, path)}")
+    if dealt_by:
+        log = log.repartition(*dealt_by)
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 

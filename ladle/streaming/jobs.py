@@ -133,7 +133,8 @@ def run_orders_by_hour(items: DataFrame, out_dir: str, merge_every: int = MERGE_
     extends or joins follow from that.
     """
     with state_on_disk(items.sparkSession):
-        return run_keyed(orders_by_hour(items), out_dir, ["customer_id", "hour", "order_id"], merge_every)
+        return run_keyed(orders_by_hour(items), out_dir, ["customer_id", "order_id", "hour"], merge_every,
+                         dealt_by=["customer_id", "order_id"])
 
 
 def start_keyed(aggregate: DataFrame, out_dir: str, keys: list[str],
@@ -147,18 +148,20 @@ def start_keyed(aggregate: DataFrame, out_dir: str, keys: list[str],
                             keys, processing_time, merge_every)
 
 
-def latest_keyed(aggregate: DataFrame, out_dir: str, keys: list[str]) -> DataFrame:
-    """The latest value per key written by ``start_keyed`` so far."""
+def latest_keyed(aggregate: DataFrame, out_dir: str, keys: list[str],
+                 dealt_by: list[str] | None = None) -> DataFrame:
+    """The latest value per key written by ``start_keyed`` so far; ``dealt_by`` as in ``read_latest``."""
     values = [c for c in aggregate.columns if c not in keys]
-    return read_latest(aggregate.sparkSession, f"{out_dir}/changelog", keys, values, aggregate.schema)
+    return read_latest(aggregate.sparkSession, f"{out_dir}/changelog", keys, values, aggregate.schema,
+                       dealt_by)
 
 
 def run_keyed(aggregate: DataFrame, out_dir: str, keys: list[str],
-              merge_every: int = MERGE_EVERY) -> DataFrame:
+              merge_every: int = MERGE_EVERY, dealt_by: list[str] | None = None) -> DataFrame:
     """Run a keyed streaming aggregate to the end of its input and read back
     the latest value per key."""
     run(start_keyed(aggregate, out_dir, keys, processing_time=None, merge_every=merge_every))
-    return latest_keyed(aggregate, out_dir, keys)
+    return latest_keyed(aggregate, out_dir, keys, dealt_by)
 
 
 def delivery_success_rate(counts: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@ checkpoint after more input arrives neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from ladle.operators import delivery, loyalty, quality
-from ladle.operators.bursts import order_bursts
+from ladle.operators.bursts import order_bursts, orders_by_hour
 from ladle.operators.cleaning import clean_deliveries, delivery_quarantine
 from ladle.operators.orders import volume_by_hour
 from ladle.sources.schemas import CUSTOMER_ORDERS, PURCHASES, RUNNER_ORDERS
@@ -16,7 +17,7 @@ from ladle.streaming import jobs
 from ladle.streaming.io import append_files, newest_span, read_stream, state_on_disk
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
-from tests.plans_util import rows
+from tests.plans_util import physical_plan, rows
 from ladle.plans.common import tables
 
 SF = "sf0.01"
@@ -239,3 +240,15 @@ def test_late_orders_extend_and_join_bursts(spark):
         found.append(sorted((r["customer_id"], r["orders"]) for r in order_bursts(latest).collect()))
     # The order at 50 minutes joins those at 0 and at 105; an hour apart is too far.
     assert found == [[(1, 1), (1, 1), (1, 1), (2, 1), (2, 2)], [(1, 1), (1, 3), (2, 1), (2, 2)]]
+
+
+def test_latest_orders_are_shuffled_once_before_they_are_summed_up_by_hour(spark):
+    (items,) = tables(spark, data_dir(SF), "customer_orders")
+    source, out = tempfile.mkdtemp(prefix="ladle-src-"), tempfile.mkdtemp(prefix="ladle-out-")
+    for write in split_into(source, items, 2):  # an order's rows come in several batches
+        write()
+    stream = read_stream(spark, source + "/*", CUSTOMER_ORDERS, max_files_per_trigger=1)
+    found = order_bursts(jobs.run_orders_by_hour(stream, out, merge_every=2))
+    # By customer and order, by customer and hour, and by customer.
+    assert len(re.findall(r"\(\d+\) Exchange", physical_plan(found))) == 3
+    assert_same_rows(rows(found), rows(order_bursts(orders_by_hour(items))))
